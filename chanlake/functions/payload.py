@@ -87,3 +87,9 @@ def has_image(v: Column) -> Column:
 def has_photo_field(v: Column) -> Column:
     """TRUE when the payload's media object carries a ``photo`` field (even JSON null)."""
     return F.coalesce(F.try_variant_get(v, "$.media.photo", "variant").isNotNull(), F.lit(False))
+
+
+def integer_field(v: Column, path: str) -> Column:
+    """An integer payload field as BIGINT; NULL when absent, null or not an integer."""
+    t = json_type(v, path)
+    return F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
