@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An ISO 8601 local date and time ('T' or a blank between them), optional
+# fractional seconds and an optional trailing offset.
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+
 # JSON types a message id may have to count as an integer.
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
@@ -61,7 +65,7 @@ def message_date(v: Column) -> Column:
     other text fails the query.
     """
     s = field(v, "$.date", "string")
-    ok = s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$")
+    ok = s.rlike(ISO_DATE_TIME)
     local = F.regexp_replace(s, r"(Z|[+-]\d{2}:\d{2})$", "")
     parsed = F.regexp_replace(local, " ", "T").try_cast("timestamp_ntz")
     return (F.when(s.isNull(), F.lit(None).cast("timestamp_ntz"))
@@ -93,3 +97,13 @@ def integer_field(v: Column, path: str) -> Column:
     """An integer payload field as BIGINT; NULL when absent, null or not an integer."""
     t = json_type(v, path)
     return F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
+
+
+def json_kind(type_name: Column) -> Column:
+    """Map a variant type name to its JSON type: array, boolean, number, object, string or null."""
+    return (F.when(type_name.startswith("OBJECT"), F.lit("object"))
+            .when(type_name.startswith("ARRAY"), F.lit("array"))
+            .when(type_name == "BOOLEAN", F.lit("boolean"))
+            .when(type_name == "STRING", F.lit("string"))
+            .when(type_name == "VOID", F.lit("null"))
+            .when(type_name.isNotNull(), F.lit("number")))
