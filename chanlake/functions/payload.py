@@ -107,3 +107,10 @@ def json_kind(type_name: Column) -> Column:
             .when(type_name == "STRING", F.lit("string"))
             .when(type_name == "VOID", F.lit("null"))
             .when(type_name.isNotNull(), F.lit("number")))
+
+
+def message_date_or_null(v: Column) -> Column:
+    """Like :func:`message_date`, but NULL instead of an error for a malformed date."""
+    s = field(v, "$.date", "string")
+    local = F.regexp_replace(s, r"(Z|[+-]\d{2}:\d{2})$", "")
+    return F.when(s.rlike(ISO_DATE_TIME), F.regexp_replace(local, " ", "T").try_cast("timestamp_ntz"))
