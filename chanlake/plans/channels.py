@@ -152,3 +152,20 @@ def missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("length") == 0, F.lit("empty_file")))
     return j.select("message_id", "channel_name", "image_path", reason.alias("reason")).where(
         F.col("reason").isNotNull())
+
+
+def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve every fact message to the root of its reply chain within its channel."""
+    from chanlake.operators.threads import resolve_roots
+
+    f = fact_with_channel(spark, data_dir).select(
+        "channel_id", "message_id",
+        P.integer_field(F.col("raw_message_json"), "$.reply_to.reply_to_msg_id").alias("reply_to"))
+    nodes = f.select(F.col("channel_id").alias("g"), F.col("message_id").alias("parent"))
+    child = f.select(F.col("channel_id").alias("g"), F.col("message_id").alias("node"),
+                     F.col("reply_to").alias("parent"))
+    edges = child.join(nodes, ["g", "parent"], "left_semi").unionByName(
+        child.join(nodes, ["g", "parent"], "left_anti").withColumn("parent", F.lit(None).cast("bigint")))
+    r = resolve_roots(edges)
+    return r.select(F.col("g").alias("channel_id"), F.col("node").alias("message_id"),
+                    F.col("root").alias("root_id"), "depth")
