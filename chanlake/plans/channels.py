@@ -16,7 +16,9 @@ from chanlake.operators.sequences import longest_gaps
 from chanlake.plans.warehouse import fact_with_channel, loaded_raw
 from chanlake.sources.tables import read_table
 
-_HAS_TEXT = F.col("message_text").isNotNull() & (F.col("message_text") != "")
+def _has_text():
+    """Non-NULL, non-empty message text."""
+    return F.col("message_text").isNotNull() & (F.col("message_text") != "")
 
 
 def visual_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def channel_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fact_with_channel(spark, data_dir)
     return f.groupBy("channel_name").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(_HAS_TEXT).alias("n_text"),
+        F.count_if(_has_text()).alias("n_text"),
         F.count_if("has_image").alias("n_images"),
         F.count("image_path").alias("n_image_files"),
         F.min("message_date").alias("first_date"),
@@ -58,7 +60,7 @@ def channel_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.groupBy("channel_name", F.to_date("message_date").alias("full_date")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if("has_image").alias("n_images"),
-        F.count_if(_HAS_TEXT).alias("n_text"),
+        F.count_if(_has_text()).alias("n_text"),
     )
 
 
