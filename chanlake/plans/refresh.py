@@ -71,11 +71,26 @@ def build_dim_dates(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def build_fact_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build both dimensions, then the message fact in full, partitioned by date_key."""
     root = root or fresh_dir(spark, "warehouse")
-    m = model(spark, data_dir)
+    m = _loaded_model(spark, data_dir, root)
     p = publish_dimensions(spark, m, root)
     return publish_fact(spark, m, p.fct_messages)
 
 
+def _loaded_model(spark: SparkSession, data_dir: str, root: str, load_time: Column | None = None) -> Model:
+    """Load the lake into a written raw table under ``root`` and model over its read-back.
+
+    Writing the merged raw table once means the several actions of a refresh
+    read it instead of re-running the lake upsert each time.
+    """
+    raw_dir = f"{root}/raw_messages"
+    store.create_if_absent(spark, raw_dir, upsert.RAW_SCHEMA)
+    raw_in = read_table(spark, data_dir, "raw_messages")
+    lines = read_table(spark, data_dir, "lake_messages")
+    store.write(lake.load_audit(lines), f"{root}/load_audit")
+    store.write(upsert.upsert_by_id(raw_in, lake.accepted_lines(lines), load_time), raw_dir)
+    return model_over(store.read(spark, raw_dir, RAW_COLUMNS))
+
+
 def _target(spark: SparkSession, data_dir: str, root: str) -> str:
     """The existing fact: built over the raw table before this load."""
     path = f"{root}/fct_messages"
@@ -113,14 +128,14 @@ def refresh_fact(spark: SparkSession, m: Model, target_path: str, root: str, lat
 def refresh_fact_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the existing fact with only messages newer than its newest."""
     root = root or fresh_dir(spark, "warehouse")
-    path = refresh_fact(spark, model(spark, data_dir), _target(spark, data_dir, root), root, "drop")
+    path = refresh_fact(spark, _loaded_model(spark, data_dir, root), _target(spark, data_dir, root), root, "drop")
     return store.read(spark, path, marts.FACT_COLUMNS)
 
 
 def refresh_fact_merge_late(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the existing fact with every new or changed message, late ones included."""
     root = root or fresh_dir(spark, "warehouse")
-    path = refresh_fact(spark, model(spark, data_dir), _target(spark, data_dir, root), root, "merge")
+    path = refresh_fact(spark, _loaded_model(spark, data_dir, root), _target(spark, data_dir, root), root, "merge")
     return store.read(spark, path, marts.FACT_COLUMNS)
 
 
@@ -144,13 +159,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, load_time: Column | No
     """
     root = root or fresh_dir(spark, "warehouse")
     target_path = _target(spark, data_dir, root)
-    raw_dir = f"{root}/raw_messages"
-    store.create_if_absent(spark, raw_dir, upsert.RAW_SCHEMA)
-    raw_in = read_table(spark, data_dir, "raw_messages")
-    lines = read_table(spark, data_dir, "lake_messages")
-    store.write(lake.load_audit(lines), f"{root}/load_audit")
-    store.write(upsert.upsert_by_id(raw_in, lake.accepted_lines(lines), load_time), raw_dir)
-    m = model_over(store.read(spark, raw_dir, RAW_COLUMNS))
+    m = _loaded_model(spark, data_dir, root, load_time)
     publish_view(m.staging)
     path = refresh_fact(spark, m, target_path, root, "drop")
     fact = store.read(spark, path, marts.FACT_COLUMNS)

@@ -15,11 +15,17 @@ from chanlake.sources import store
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 PARTITIONS = ["scrape_date", "channel_name"]
+# Lines per lake file at most.
+MAX_LINES_PER_FILE = 1_000_000
 
 
 def write_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Append lines (scrape_date, channel_name, landed_at, pos, payload) to the lake at ``root``."""
-    (lines.write.mode(mode).partitionBy(*PARTITIONS).option("ignoreNullFields", "false")
+    # Sorting within each task by folder keeps one open file per task; no
+    # shuffle, so a channel holding most lines is still written by many tasks,
+    # and each file is capped at a bounded row count.
+    (lines.sortWithinPartitions(*PARTITIONS).write.mode(mode).partitionBy(*PARTITIONS)
+     .option("ignoreNullFields", "false").option("maxRecordsPerFile", MAX_LINES_PER_FILE)
      .option("timestampNTZFormat", TS_FORMAT).json(root))
 
 
