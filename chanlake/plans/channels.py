@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chanlake.functions import payload as P
 from chanlake.functions.calendar import day_of_week
 from chanlake.functions.text import normal_form
+from chanlake.operators.near_duplicates import near_duplicate_groups
 from chanlake.operators.sequences import longest_gaps
 from chanlake.plans.warehouse import fact_with_channel, loaded_raw
 from chanlake.sources.tables import read_table
@@ -129,6 +130,12 @@ def cross_channel_repeated_texts(spark: SparkSession, data_dir: str) -> DataFram
     return per.where(F.col("n_channels") >= 2)
 
 
+def near_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose texts are nearly the same, grouped, to spot one offer reposted across channels."""
+    f = fact_with_channel(spark, data_dir)
+    return near_duplicate_groups(f.select("channel_name", "message_id", "message_date", "message_text"))
+
+
 def media_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages per channel and media kind ('none' without media), with text counts."""
     raw = loaded_raw(spark, data_dir)
