@@ -69,7 +69,7 @@ def land_archive_to_lake(spark: SparkSession, data_dir: str, lake_root: str | No
 
 def compact_lake(spark: SparkSession, data_dir: str, scrape_date: str | None = None,
                  lake_root: str | None = None) -> DataFrame:
-    """Rewrite one scrape date of the lake into one file per channel; its lines stay the same multiset.
+    """Rewrite one scrape date of the lake into few large files; its lines stay the same multiset.
 
     The lake is first landed from ``lake_messages`` (so the job has real
     files); the date defaults to the most recent scrape.

@@ -1,55 +1,73 @@
-"""Writing the line-layout lake: JSON Lines under scrape_date=…/channel_name=… folders.
+"""Writing the line-layout lake: JSON Lines under scrape_date=… folders.
 
-Lines are appended per scrape date and channel; NULL fields are written, not
-dropped, and timestamps keep microseconds.  Part-file names carry no order, so
-every line stores its ``landed_at`` and ``pos``.
+Each line carries its channel, landing time and position, so part-file names
+carry no meaning.  The lake is partitioned by scrape date only: a task then
+opens one file per date it holds, not one per (date, channel), which keeps the
+file count bounded by tasks × dates however many channels there are.  NULL
+fields are written, not dropped, and timestamps keep microseconds.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chanlake.session import fresh_dir
 from chanlake.sources import store
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-PARTITIONS = ["scrape_date", "channel_name"]
+PARTITION = "scrape_date"
+LINE_COLUMNS = ["channel_name", "landed_at", "pos", "payload"]
 # Lines per lake file at most.
 MAX_LINES_PER_FILE = 1_000_000
+# Size a compacted file aims for.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def _writer(df: DataFrame):
+    return (df.write.option("ignoreNullFields", "false").option("maxRecordsPerFile", MAX_LINES_PER_FILE)
+            .option("timestampNTZFormat", TS_FORMAT))
 
 
 def write_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Append lines (scrape_date, channel_name, landed_at, pos, payload) to the lake at ``root``."""
-    # Sorting within each task by folder keeps one open file per task; no
-    # shuffle, so a channel holding most lines is still written by many tasks,
-    # and each file is capped at a bounded row count.
-    (lines.sortWithinPartitions(*PARTITIONS).write.mode(mode).partitionBy(*PARTITIONS)
-     .option("ignoreNullFields", "false").option("maxRecordsPerFile", MAX_LINES_PER_FILE)
-     .option("timestampNTZFormat", TS_FORMAT).json(root))
+    # Sorting within each task by date keeps one open file per task; no
+    # shuffle, so a channel or date holding most lines is still written by
+    # many tasks.
+    ordered = lines.select(PARTITION, *LINE_COLUMNS).sortWithinPartitions(PARTITION, "channel_name")
+    _writer(ordered).mode(mode).partitionBy(PARTITION).json(root)
 
 
 def read_lines(spark: SparkSession, root: str, payload_type: str = "string") -> DataFrame:
     """Read the lake back with an explicit schema; ``payload_type`` is 'string' or 'variant'."""
-    schema = f"landed_at timestamp_ntz, pos int, payload {payload_type}, scrape_date date, channel_name string"
+    schema = f"channel_name string, landed_at timestamp_ntz, pos int, payload {payload_type}, scrape_date date"
     df = spark.read.schema(schema).option("timestampNTZFormat", TS_FORMAT).json(root)
     return df.select("scrape_date", "channel_name", "landed_at", "pos", "payload")
 
 
-def compact_date(spark: SparkSession, root: str, scrape_date: str, files_per_channel: int = 1) -> None:
-    """Rewrite one scrape date into ``files_per_channel`` files per channel, lines unchanged.
+def compact_date(spark: SparkSession, root: str, scrape_date: str,
+                 target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Rewrite one scrape date into files of about ``target_file_bytes``; lines unchanged.
 
-    The compacted copy is written completely to a fresh folder first; only then
-    is the date's folder replaced by it.
+    The file count comes from the folder's size on disk, so sizing costs no
+    pass over the data.  Lines are spread round-robin, so a channel holding
+    most of the date still fills many files in parallel; within a file they
+    stay grouped by channel.  The compacted copy is written completely to a
+    fresh folder first; only then is the date's folder replaced by it.
+    Returns the number of files written.
     """
-    part = f"{root.rstrip('/')}/scrape_date={scrape_date}"
+    part = f"{root.rstrip('/')}/{PARTITION}={scrape_date}"
+    fs, old = store._fs_path(spark, part)
+    if not fs.exists(old):
+        return 0
+    size = fs.getContentSummary(old).getLength()
+    n_files = max(1, math.ceil(size / target_file_bytes))
     df = spark.read.option("timestampNTZFormat", TS_FORMAT).schema(
-        "landed_at timestamp_ntz, pos int, payload string, channel_name string").json(part)
+        "channel_name string, landed_at timestamp_ntz, pos int, payload string").json(part)
     staged = fresh_dir(spark, "lake_compact")
-    (df.repartition(files_per_channel, "channel_name").write.partitionBy("channel_name")
-     .option("ignoreNullFields", "false").option("timestampNTZFormat", TS_FORMAT).json(staged))
-    fs, old = store._fs_path(spark, part)
+    _writer(df.repartition(n_files).sortWithinPartitions("channel_name", "landed_at", "pos")).json(staged)
     _, new = store._fs_path(spark, staged)
-    if fs.exists(old):
-        fs.delete(old, True)
+    fs.delete(old, True)
     fs.rename(new, old)
+    return n_files
