@@ -28,12 +28,23 @@ def create_if_absent(spark: SparkSession, path: str, schema: str) -> None:
         spark.createDataFrame([], schema).write.parquet(path)
 
 
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` rebalanced on its output partition columns before a partitioned write.
+
+    Each task then writes few partition folders, so the table gets about one
+    file per partition value instead of one per task and value; adaptive
+    execution splits a value that holds a large share of the rows over
+    several tasks and packs small ones together.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing any earlier copy in full."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def read(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
