@@ -68,3 +68,51 @@ def value_changes(rows: DataFrame, group: list[str], order: list[str], value: st
     both = inner.unionByName(firsts.select(*inner.columns))
     changed = both.where(F.col("old_value").isNotNull() & (F.col("old_value") != F.col(value)))
     return changed.drop("_b", "_prev", "_rn")
+
+
+def longest_runs(rows: DataFrame, group: list[str], order: list[str], flag: str, ts: str,
+                 bucket: str = "day") -> DataFrame:
+    """Per group: the longest run of consecutive rows (ordered by ``order``) whose ``flag`` is TRUE.
+
+    Output: the group columns, ``longest_run`` (0 when no row is flagged) and
+    ``n_flagged``.  As in :func:`longest_gaps`, rows are windowed per (group,
+    time bucket).  Each bucket is summed up as one row: its length, its
+    flagged prefix and suffix, whether it is flagged throughout, and its
+    longest inner run.  A run crossing bucket borders is the suffix of the
+    last broken bucket, the whole flagged buckets after it and the prefix of
+    the next broken one, found by numbering the broken buckets in order.
+    """
+    r = rows.select(*group, *order, F.coalesce(F.col(flag), F.lit(False)).alias("_f"),
+                    F.date_trunc(bucket, F.col(ts).cast("timestamp")).alias("_b"))
+    w = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # breaks seen so far: runs are the flagged rows sharing one break count
+    r = r.withColumn("_k", F.sum(F.when(~F.col("_f"), 1).otherwise(0)).over(w))
+    runs = (r.where("_f").groupBy(*group, "_b", "_k").agg(F.count(F.lit(1)).alias("_n")))
+    per_bucket_runs = runs.groupBy(*group, "_b").agg(
+        F.max("_n").alias("inner"),
+        F.max(F.when(F.col("_k") == 0, F.col("_n"))).alias("prefix"),
+        F.max_by("_n", "_k").alias("last_run"),
+        F.max("_k").alias("last_run_k"))
+    per_bucket = r.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("len"),
+                                             F.count_if("_f").alias("n_flagged"),
+                                             F.max("_k").alias("n_breaks"))
+    s = per_bucket.join(per_bucket_runs, [*group, "_b"], "left")
+    s = s.select(*group, "_b", "len", "n_flagged", F.coalesce("inner", F.lit(0)).alias("inner"),
+                 F.coalesce("prefix", F.lit(0)).alias("prefix"),
+                 F.when(F.col("last_run_k") == F.col("n_breaks"), F.col("last_run")).otherwise(0).alias("suffix"),
+                 (F.col("n_breaks") == 0).alias("whole"))
+    wb = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = s.withColumn("isle", F.sum(F.when(~F.col("whole"), 1).otherwise(0)).over(wb))
+    # island i: the broken bucket numbered i (absent for i = 0) and the whole buckets after it
+    isles = s.groupBy(*group, "isle").agg(
+        F.sum(F.when(F.col("whole"), F.col("len")).otherwise(0)).alias("whole_len"),
+        F.max(F.when(~F.col("whole"), F.col("suffix"))).alias("head_suffix"),
+        F.max(F.when(~F.col("whole"), F.col("prefix"))).alias("head_prefix"))
+    nxt = isles.select(*group, (F.col("isle") - 1).alias("isle"), F.col("head_prefix").alias("next_prefix"))
+    cross = isles.join(nxt, [*group, "isle"], "left").select(
+        *group, (F.coalesce("head_suffix", F.lit(0)) + F.col("whole_len")
+                 + F.coalesce("next_prefix", F.lit(0))).alias("run"))
+    inner = s.select(*group, F.col("inner").alias("run"))
+    best = inner.unionByName(cross).groupBy(*group).agg(F.max("run").cast("bigint").alias("longest_run"))
+    counts = s.groupBy(*group).agg(F.sum("n_flagged").cast("bigint").alias("n_flagged"))
+    return counts.join(best, group, "inner").select(*group, "longest_run", "n_flagged")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chanlake.functions.calendar import week_start
 from chanlake.functions.prices import line_price, line_status
 from chanlake.operators.mentions import mention_lines
-from chanlake.operators.sequences import value_changes
+from chanlake.operators.sequences import longest_runs, value_changes
 from chanlake.plans.warehouse import Model, model
 from chanlake.sources.tables import read_table
 
@@ -122,6 +122,23 @@ def availability_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col("old_value").alias("old_status"), F.col("status").alias("new_status"))
 
 
+def stock_out_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and channel: the longest run of consecutive out-of-stock status lines.
+
+    Status lines are ordered by message date, message id and line; a supply
+    gap is a stretch where every status the channel posts for the product is
+    out of stock.  Also gives the number of status lines and of out-of-stock ones.
+    """
+    s = _with_status(spark, data_dir).where(F.col("status").isNotNull())
+    s = s.withColumn("out", F.col("status") == "out_of_stock")
+    runs = longest_runs(s, ["product", "channel_name"], ["message_date", "message_id", "line_no"], "out",
+                        "message_date")
+    n = s.groupBy("product", "channel_name").agg(F.count(F.lit(1)).alias("n_status_lines"))
+    return n.join(runs, ["product", "channel_name"], "inner").select(
+        "product", "channel_name", "n_status_lines", F.col("n_flagged").alias("n_out_of_stock"),
+        F.col("longest_run").alias("longest_out_of_stock_run"))
+
+
 def product_channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: channels and messages mentioning it, and the dates they span."""
     m = _mentions(spark, data_dir)

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from chanlake.operators.history import history_batches, history_page, rank_desc
-from chanlake.operators.sequences import longest_gaps, value_changes
+from chanlake.operators.sequences import longest_gaps, longest_runs, value_changes
 from chanlake.operators.threads import resolve_roots
 
 
@@ -74,3 +74,30 @@ def test_reply_roots_with_chains_and_cycles(spark):
     assert got[4] == (1, 3) and got[20] == (20, 0) and got[21] == (21, 0)
     assert got[10] == (10, 0) and got[11] == (10, 1) and got[12] == (10, 2)
     assert got[13] == (10, 3) and got[14] == (10, 4)
+
+
+def _brute_runs(flags):
+    best = cur = 0
+    for f in flags:
+        cur = cur + 1 if f else 0
+        best = max(best, cur)
+    return best
+
+
+def test_longest_runs_brute_force(spark):
+    rnd = random.Random(11)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for g in ("a", "b", "c", "d"):
+        p_true = {"a": 0.5, "b": 0.9, "c": 0.0, "d": 1.0}[g]
+        n = 400 if g in "ab" else 30
+        for i in range(n):
+            # several rows per day, some days empty, whole flagged days in runs
+            ts = t0 + dt.timedelta(hours=rnd.randrange(0, 24 * 40))
+            flag = rnd.random() < p_true
+            rows.append((g, ts, i, None if (g == "a" and i % 37 == 0) else flag))
+    df = spark.createDataFrame(rows, "g string, ts timestamp_ntz, id bigint, f boolean")
+    got = {r.g: (r.longest_run, r.n_flagged) for r in longest_runs(df, ["g"], ["ts", "id"], "f", "ts").collect()}
+    for g in ("a", "b", "c", "d"):
+        seq = [bool(f) for gg, ts, i, f in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))]
+        assert got[g] == (_brute_runs(seq), sum(seq)), g
