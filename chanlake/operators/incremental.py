@@ -63,8 +63,10 @@ def merge_partitioned(spark: SparkSession, target_path: str, delta: DataFrame, k
         return target_path
     affected = matched.select(part).union(delta.select(part)).distinct()
     kept = target.join(affected, part, "left_semi").join(delta_keys, key, "left_anti")
+    # The staged copy only cuts lineage to the partitions about to be replaced,
+    # so it is written unpartitioned: one folder instead of one per day.
     staged_path = fresh_dir(spark, "fct_messages_staged")
-    store.write(kept.unionByName(delta), staged_path, partition_by=[part])
+    store.write(kept.unionByName(delta), staged_path)
     staged = store.read(spark, staged_path, columns)
     affected_values = {r[0] for r in affected.collect()}
     (store.by_partition(staged, [part]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
