@@ -118,3 +118,30 @@ def near_duplicate_groups(messages: DataFrame, min_similarity: float = MIN_SIMIL
     return labelled.join(groups, "group_key").select(
         F.lower(F.hex("group_key")).alias("group_id"), "group_text", "n_messages", "n_channels",
         "channel_name", "message_id", "message_date", "message_text")
+
+
+def repost_pairs(groups: DataFrame) -> DataFrame:
+    """Who reposts whom: per ordered channel pair, the near-duplicate groups the second joined after the first.
+
+    Input: the rows of :func:`near_duplicate_groups`.  In each group, every
+    channel's first message (by date, then id) places the channel in time;
+    the channel posting first is the group's originator, and every other
+    channel counts as reposting the originator, with the lag between their
+    first messages.  Each group thus yields one row per channel, never one
+    per pair of members.  Messages without a date cannot be placed and are
+    left out.  Output: first_channel, repost_channel, n_groups and the
+    minimum, average and maximum lag in hours.
+    """
+    g = groups.where(F.col("message_date").isNotNull())
+    firsts = g.groupBy("group_id", "channel_name").agg(
+        F.min(F.struct("message_date", "message_id")).alias("f"))
+    origin = firsts.groupBy("group_id").agg(
+        F.min(F.struct(F.col("f.message_date").alias("d"), F.col("f.message_id").alias("i"),
+                       F.col("channel_name").alias("c"))).alias("o"))
+    j = firsts.join(origin, "group_id").where(~F.col("channel_name").eqNullSafe(F.col("o.c")))
+    lag = (F.unix_timestamp(F.col("f.message_date")) - F.unix_timestamp(F.col("o.d"))) / 3600.0
+    return j.groupBy(F.col("o.c").alias("first_channel"), F.col("channel_name").alias("repost_channel")).agg(
+        F.count(F.lit(1)).alias("n_groups"),
+        F.min(lag).alias("min_lag_hours"),
+        F.avg(lag).alias("avg_lag_hours"),
+        F.max(lag).alias("max_lag_hours"))

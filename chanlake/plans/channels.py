@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chanlake.functions import payload as P
 from chanlake.functions.calendar import day_of_week
 from chanlake.functions.text import normal_form
-from chanlake.operators.near_duplicates import near_duplicate_groups
+from chanlake.operators.near_duplicates import near_duplicate_groups, repost_pairs
 from chanlake.operators.sequences import longest_gaps
 from chanlake.plans.warehouse import fact_with_channel, loaded_raw
 from chanlake.sources.tables import read_table
@@ -136,6 +136,11 @@ def near_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(f.select("channel_name", "message_id", "message_date", "message_text"))
 
 
+def offer_reposts_by_channel_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ordered channel pair, how many near-duplicate offers the second reposted after the first."""
+    return repost_pairs(near_duplicate_messages(spark, data_dir))
+
+
 def media_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages per channel and media kind ('none' without media), with text counts."""
     raw = loaded_raw(spark, data_dir)

@@ -139,6 +139,40 @@ def stock_out_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("longest_run").alias("longest_out_of_stock_run"))
 
 
+def product_price_dispersion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and day: the spread of advertised prices across channels.
+
+    Each channel counts once per product and day, at its lowest price that
+    day; ``min_price`` and ``max_price`` are the lowest and highest of those
+    channel prices, so a spread is between channels, never within one.
+    ``cheapest_channel`` holds the lowest price (ties by channel name),
+    ``runner_up_price`` is the lowest price of any other channel, and
+    ``undercut`` is TRUE when the cheapest channel is strictly below every
+    other channel (NULL when only one channel priced the product that day).
+    The ranking window sees one row per channel, never the priced lines.
+    """
+    p = _priced(spark, data_dir).select("product", "channel_name", F.to_date("message_date").alias("day"),
+                                        "price")
+    per_channel = p.groupBy("product", "day", "channel_name").agg(
+        F.min("price").alias("price"), F.count(F.lit(1)).alias("n_lines"))
+    w = Window.partitionBy("product", "day").orderBy("price", "channel_name")
+    ranked = per_channel.withColumn("_r", F.row_number().over(w))
+    out = ranked.groupBy("product", "day").agg(
+        F.count(F.lit(1)).alias("n_channels"),
+        F.sum("n_lines").alias("n_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.max(F.when(F.col("_r") == 1, F.col("channel_name"))).alias("cheapest_channel"),
+        F.max(F.when(F.col("_r") == 2, F.col("price"))).alias("runner_up_price"))
+    return out.select(
+        "product", "day", "n_channels", F.col("n_prices").cast("bigint").alias("n_prices"),
+        F.col("min_price").cast("decimal(18,2)").alias("min_price"),
+        F.col("max_price").cast("decimal(18,2)").alias("max_price"),
+        (F.col("max_price") - F.col("min_price")).cast("decimal(18,2)").alias("price_spread"),
+        "cheapest_channel", F.col("runner_up_price").cast("decimal(18,2)").alias("runner_up_price"),
+        (F.col("min_price") < F.col("runner_up_price")).alias("undercut"))
+
+
 def product_channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: channels and messages mentioning it, and the dates they span."""
     m = _mentions(spark, data_dir)
@@ -159,6 +193,24 @@ def product_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("f.message_id").alias("first_message_id"))
 
 
+def channel_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and week: the products it advertised for the first time.
+
+    A product is new in the Monday-starting week of the channel's first
+    message mentioning it.  ``new_products`` is sorted by name; it holds each
+    product at most once per channel, so it never outgrows the lexicon.
+    ``n_products_to_date`` is the channel's assortment size at the week's end.
+    """
+    first = product_first_seen(spark, data_dir).withColumn("week_start", week_start(F.col("first_date")))
+    weekly = first.groupBy("channel_name", "week_start").agg(
+        F.count(F.lit(1)).alias("n_new_products"),
+        F.array_sort(F.collect_list("product")).alias("new_products"))
+    w = (Window.partitionBy("channel_name").orderBy("week_start")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return weekly.select("channel_name", "week_start", "n_new_products", "new_products",
+                         F.sum("n_new_products").over(w).cast("bigint").alias("n_products_to_date"))
+
+
 def _calendar_days(m: Model) -> DataFrame:
     return m.dim_dates.select("full_date")
 
