@@ -7,7 +7,9 @@ payload.  ``scraped_at`` is the load time for every key a new message carries.
 
 Both upserts are one ``groupBy`` on the key with ``min_by``/``max_by`` over an
 order struct, so the shuffle happens once and map-side partial aggregation
-collapses repeated keys (re-landed history) before it.
+collapses repeated keys (re-landed history) before it.  Payloads travel as the
+VARIANT parsed when the batch was validated, so no later step parses JSON
+text again, however many fields it reads.
 """
 
 from __future__ import annotations
@@ -28,12 +30,12 @@ def _existing(raw: DataFrame) -> DataFrame:
     """Existing raw rows, placed before any new message."""
     nulls = [F.lit(None).cast(t) for t in ("date", "string", "timestamp_ntz", "int", "string")]
     msg = raw["message"]
-    text = msg if dict(raw.dtypes)["message"] == "string" else F.to_json(msg)
+    v = F.try_parse_json(msg) if dict(raw.dtypes)["message"] == "string" else msg
     return raw.select(
         F.col("id"),
         F.col("channel_name").alias("ch"),
         _order(0, *nulls).alias("ord"),
-        F.struct(text.alias("msg"), F.col("scraped_at").alias("ts")).alias("last"),
+        F.struct(v.alias("msg"), F.col("scraped_at").alias("ts")).alias("last"),
     )
 
 
@@ -44,7 +46,7 @@ def _incoming(lines: DataFrame, load_time: Column) -> DataFrame:
         F.col("payload_channel").alias("ch"),
         _order(1, F.col("scrape_date"), F.col("channel_name"), F.col("landed_at"), F.col("pos"),
                F.col("payload")).alias("ord"),
-        F.struct(F.col("payload").alias("msg"), load_time.cast("timestamp_ntz").alias("ts")).alias("last"),
+        F.struct(F.col("v").alias("msg"), load_time.cast("timestamp_ntz").alias("ts")).alias("last"),
     )
 
 
@@ -55,7 +57,7 @@ def _incoming_files(rows: DataFrame, load_time: Column) -> DataFrame:
         F.col("id"),
         F.col("payload_channel").alias("ch"),
         _order(1, F.lit(None).cast("date"), F.col("path"), *nulls[:1], F.col("pos"), nulls[2]).alias("ord"),
-        F.struct(F.col("payload").alias("msg"), load_time.cast("timestamp_ntz").alias("ts")).alias("last"),
+        F.struct(F.col("v").alias("msg"), load_time.cast("timestamp_ntz").alias("ts")).alias("last"),
     )
 
 
@@ -67,7 +69,7 @@ def _merge(rows: DataFrame, keys: list[str], channel_from_first: bool) -> DataFr
     channel = F.col("channel_name") if channel_from_first else F.col("ch").alias("channel_name")
     out = merged.select(
         F.col("id"), channel,
-        F.try_parse_json(F.col("last.msg")).alias("message"),
+        F.col("last.msg").alias("message"),
         F.col("last.ts").alias("scraped_at"),
     )
     return out
