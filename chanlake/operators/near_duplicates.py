@@ -35,20 +35,37 @@ NUM_HASHES = BANDS * ROWS_PER_BAND
 MIN_SIMILARITY = 0.7
 
 
+def shingles_of_tokens(t: Column, width: int = SHINGLE_WORDS) -> Column:
+    """The word ``width``-grams of a token array, or all its tokens as one shingle if fewer.
+
+    The tokens are zipped with themselves shifted by one place, two places and
+    so on, so the lambda only reads zipped elements: a lambda slicing ``t``
+    would evaluate the whole token expression again for every shingle.
+    """
+    n = F.size(t)
+    shifted = F.arrays_zip(*[F.slice(t, k + 1, n - width + 1).alias(f"w{k}") for k in range(width)])
+    grams = F.transform(shifted, lambda z: F.concat_ws(" ", *[z[f"w{k}"] for k in range(width)]))
+    return (F.when(n == 0, F.array().cast("array<string>"))
+            .when(n < width, F.array(F.array_join(t, " ")))
+            .otherwise(grams))
+
+
 def shingles(text_norm: Column, width: int = SHINGLE_WORDS) -> Column:
     """The word ``width``-grams of a normalised text, or all its words as one shingle if fewer."""
-    t = tokens(text_norm)
-    grams = F.transform(F.sequence(F.lit(0), F.size(t) - width),
-                        lambda i: F.array_join(F.slice(t, i + 1, width), " "))
-    return (F.when(F.size(t) == 0, F.array().cast("array<string>"))
-            .when(F.size(t) < width, F.array(F.array_join(t, " ")))
-            .otherwise(grams))
+    return shingles_of_tokens(tokens(text_norm), width)
 
 
 def minhash(sh: Column, num_hashes: int = NUM_HASHES) -> Column:
-    """MinHash signature: for each seed, the smallest 64-bit hash over the shingles."""
-    return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-                       lambda i: F.array_min(F.transform(sh, lambda s: F.xxhash64(i, s))))
+    """MinHash signature: for each seed, the smallest 64-bit hash over the shingles.
+
+    One fold over the shingles merges each shingle's hashes under all seeds
+    into the running minimum, so the shingle array is evaluated once per
+    text, not once per seed.  An empty array gives all NULLs.
+    """
+    seeds = F.sequence(F.lit(0), F.lit(num_hashes - 1))
+    start = F.array_repeat(F.lit(None).cast("bigint"), num_hashes)
+    return F.aggregate(sh, start, lambda acc, s: F.zip_with(acc, F.transform(seeds, lambda i: F.xxhash64(i, s)),
+                                                            lambda a, b: F.least(a, b)))
 
 
 def agreement(a: Column, b: Column) -> Column:
@@ -89,7 +106,9 @@ def near_duplicate_groups(messages: DataFrame, min_similarity: float = MIN_SIMIL
          .where(F.size(tokens(F.col("text_norm"))) > 0)
          .withColumn("text_key", F.unhex(F.sha2(F.col("text_norm"), 256))))
     texts = m.groupBy("text_key").agg(F.any_value("text_norm").alias("text_norm"))
-    signed = texts.select("text_key", minhash(shingles(F.col("text_norm"))).alias("sig")).checkpoint()
+    # tokens are a column of their own: shingling reads them several times
+    words = texts.select("text_key", tokens(F.col("text_norm")).alias("t"))
+    signed = words.select("text_key", minhash(shingles_of_tokens(F.col("t"))).alias("sig")).checkpoint()
 
     buckets = signed.select(
         "text_key", "sig",
