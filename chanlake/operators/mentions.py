@@ -61,8 +61,9 @@ def mention_lines(fact_named: DataFrame, lexicon: DataFrame) -> DataFrame:
     stats = keys.agg(F.collect_set("n_tokens").alias("sizes"), F.count(F.lit(1)).alias("n")).first()
     sizes = list(stats["sizes"] or [])
     small = stats["n"] <= BROADCAST_LEXICON_ROWS
-    ml = message_lines(fact_named)
-    g = ml.withColumn("gram", F.explode(_grams(tokens(F.col("line")), sizes)))
+    # tokens get a column of their own: the n-gram lambdas read them many times
+    ml = message_lines(fact_named).withColumn("tok", tokens(F.col("line")))
+    g = ml.withColumn("gram", F.explode(_grams(F.col("tok"), sizes)))
     k = F.broadcast(keys) if small else keys
     m = g.join(k.select("term_key", "product"), g["gram"] == k["term_key"], "inner")
     m = m.select("channel_name", "message_id", "message_date", "line_no", "line", "product")
