@@ -35,19 +35,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             .withColumn("bad", F.col("id").isNull()))
 
 
-def with_batch_verdict(parsed: DataFrame) -> DataFrame:
-    """Add ``batch_bad``: TRUE on every line of a batch holding a bad line.
+def bad_batches(parsed: DataFrame) -> DataFrame:
+    """The distinct keys of batches holding at least one bad line.
 
-    A window over the batch keys rejects batches with one shuffle of the lines
-    and no join; batches are landed pages, so a window partition stays small.
+    Map-side partial aggregation collapses a batch's bad lines before the
+    shuffle, so even a batch holding most of the lake sends one row per task.
     """
-    w = Window.partitionBy(*BATCH_KEYS)
-    return parsed.withColumn("batch_bad", F.max(F.col("bad").cast("int")).over(w) == 1)
+    return parsed.where(F.col("bad")).select(*BATCH_KEYS).distinct()
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines of batches that a load accepts whole."""
-    return with_batch_verdict(parse_lines(lines)).where(~F.col("batch_bad")).drop("batch_bad")
+    """The parsed lines of batches that a load accepts whole.
+
+    Bad batches are removed with an anti join on the batch keys, which the
+    tables promise are never NULL.  Adaptive execution broadcasts the bad keys
+    when their measured size is small, so the lines are not shuffled at all;
+    otherwise the join shuffles and a batch holding a large share of the lines
+    is split over several tasks.
+    """
+    parsed = parse_lines(lines)
+    return parsed.join(bad_batches(parsed), BATCH_KEYS, "left_anti")
 
 
 def load_audit(lines: DataFrame) -> DataFrame:
