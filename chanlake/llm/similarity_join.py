@@ -35,7 +35,7 @@ from chanlake.sources.tables import read_table
 
 SIMILAR_PERCENT = 80
 COUNT_CELLS = 1 << 16
-SKETCH_CELLS = 128
+SKETCH_BITS = 4096
 BLOCK_NODES = 1024
 _SIGNATURE_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -125,9 +125,12 @@ def _postings(docs: DataFrame, rank: np.ndarray, percent: int) -> DataFrame:
 
 
 def _sketch(s: np.ndarray) -> np.ndarray:
-    """Elements per slice of the hash space; the sum of differences never exceeds that of the sets."""
-    counts = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=SKETCH_CELLS)
-    return np.minimum(counts, 65535).astype(np.uint16)
+    """Whether each slice of the hash space holds an odd number of elements, as packed bits.
+
+    Two sketches differ in no more bits than their sets differ in elements.
+    """
+    counts = np.bincount((s >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(bool))
 
 
 def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
@@ -156,12 +159,12 @@ def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
 
 def _may_link(a: np.ndarray, b: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
     """FALSE where the sketches alone prove that two sets of ``total`` elements together are too different."""
-    apart = np.abs(a.astype(np.int32) - b.astype(np.int32)).sum(axis=1)
+    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
     return apart * (100 + percent) <= total * (100 - percent)
 
 
 def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SKETCH_CELLS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
