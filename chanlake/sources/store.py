@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chanlake.session import fresh_dir
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,3 +60,10 @@ def remove_partition(spark: SparkSession, table_path: str, column: str, value) -
     fs, p = _fs_path(spark, f"{table_path.rstrip('/')}/{column}={value}")
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below the shared root and read back, so later steps do not compute it again."""
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
