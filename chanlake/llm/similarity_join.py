@@ -30,12 +30,13 @@ from chanlake.llm import bloom
 from chanlake.llm.batches import pieces, sorted_runs
 from chanlake.llm.words import mix, shingle_sets
 from chanlake.operators.components import connected_components
-from chanlake.session import fresh_dir
+from chanlake.sources.store import written
 from chanlake.sources.tables import read_table
 
 SIMILAR_PERCENT = 80
-COUNT_CELLS = 1 << 16
-SKETCH_BITS = 4096
+FREQUENT_SIGNATURES = 1 << 20
+COUNTED_AT_ONCE = 1 << 22
+SKETCH_BITS = 2048
 BLOCK_NODES = 1024
 _SIGNATURE_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,44 +69,74 @@ def signatures(shingles: np.ndarray, percent: int = SIMILAR_PERCENT) -> Iterator
         yield mix(sums[at[1:]] - sums[at[:-1]] + salt), differ + 1
 
 
-def _cells(found: np.ndarray) -> np.ndarray:
-    return (found >> np.uint64(48)).astype(np.int64)
+def _rarest(found: np.ndarray, keep: int, frequent: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """``keep`` signatures, frequent ones last, in one order for the whole corpus.
 
-
-def _rarest(found: np.ndarray, keep: int, rank: np.ndarray) -> np.ndarray:
-    """The ``keep`` signatures whose cells were used least, in one order for the whole corpus."""
-    order = (rank[_cells(found)] << np.uint64(48)) | (found & np.uint64((1 << 48) - 1))
-    return found[np.argpartition(order, keep - 1)[:keep]]
+    ``frequent`` lists known signatures in ascending order and ``uses`` how often each occurs.
+    """
+    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+    count = np.where(frequent[at] == found, uses[at], 0)
+    if not count.any():
+        return found[np.argpartition(found, keep - 1)[:keep]]
+    return found[np.lexsort((found, count))[:keep]]
 
 
 def _describe(docs: DataFrame, percent: int) -> DataFrame:
-    """Per row its doc_id, set size and set key; in rows without a key, how often each count cell was used."""
+    """Per row its doc_id, set size, set key and sketch; in rows without a size, signatures seen again and how often.
+
+    Signatures are counted in runs of bounded length, where a copy counts once
+    per task, so a task holds few of them at any time.
+    """
+
+    def recurring(found: list[np.ndarray]) -> pa.RecordBatch:
+        signature, uses = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+        signature, uses = signature[uses > 1], uses[uses > 1]
+        none = pa.nulls(len(uses), pa.int64())
+        return pa.record_batch({"doc_id": none, "n_shingles": none, "node": none, "sketch": pa.nulls(len(uses), pa.binary()),
+                                "signature": signature.view(np.int64), "uses": uses.astype(np.int64)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(COUNT_CELLS, np.int64)
+        done: set[int] = set()
+        held: list[np.ndarray] = []
         for batch in batches:
             for piece in pieces(batch):
                 sets = shingle_sets(piece.column(1))
-                for s in sets:
-                    if len(s):
-                        for found, _ in signatures(s, percent):
-                            np.add.at(uses, _cells(found), 1)
+                nodes = [set_key(s) if len(s) else None for s in sets]
+                for s, node in zip(sets, nodes):
+                    if node is not None and node not in done:
+                        done.add(node)
+                        held.extend(found for found, _ in signatures(s, percent))
+                none = pa.nulls(len(sets), pa.int64())
                 yield pa.record_batch({
                     "doc_id": piece.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "node": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                    "cell": pa.nulls(len(sets), pa.int64()), "uses": pa.nulls(len(sets), pa.int64())})
-        used = np.flatnonzero(uses)
-        none = pa.nulls(len(used), pa.int64())
-        yield pa.record_batch({"doc_id": none, "n_shingles": none, "node": none, "cell": pa.array(used),
-                               "uses": pa.array(uses[used])})
+                    "node": pa.array(nodes, pa.int64()), "sketch": pa.array([_sketch(s) for s in sets], pa.binary()),
+                    "signature": none, "uses": none})
+                if sum(map(len, held)) > COUNTED_AT_ONCE:
+                    yield recurring(held)
+                    held = []
+        yield recurring(held)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, cell long, uses long")
+        run, "doc_id long, n_shingles long, node long, sketch binary, signature long, uses long")
 
 
-def _postings(docs: DataFrame, rank: np.ndarray, percent: int) -> DataFrame:
+def _frequent(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent signatures of the corpus, at most FREQUENT_SIGNATURES, and their counts.
+
+    The list only orders signatures; which ones it holds never changes a result.
+    """
+    top = (described.where("signature IS NOT NULL").groupBy("signature").agg(F.sum("uses").alias("uses"))
+           .where(F.col("uses") > 3).orderBy(F.desc("uses")).limit(FREQUENT_SIGNATURES).toArrow())
+    signature = top.column("signature").to_numpy().view(np.uint64)
+    order = np.argsort(signature)
+    if len(order) == 0:
+        return np.zeros(1, np.uint64), np.zeros(1, np.int64)
+    return signature[order], top.column("uses").to_numpy()[order]
+
+
+def _postings(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
     """The kept signatures of every set, once per task and set."""
-    shared = docs.sparkSession.sparkContext.broadcast(rank)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -116,7 +147,7 @@ def _postings(docs: DataFrame, rank: np.ndarray, percent: int) -> DataFrame:
                     if len(s) and (node := set_key(s)) not in done:
                         done.add(node)
                         for found, keep in signatures(s, percent):
-                            kept.append(_rarest(found, keep, shared.value))
+                            kept.append(_rarest(found, keep, *shared.value))
                             nodes.append(np.full(keep, node))
                 yield pa.record_batch({"signature": np.concatenate(kept).view(np.int64),
                                        "node": np.concatenate(nodes)})
@@ -124,17 +155,17 @@ def _postings(docs: DataFrame, rank: np.ndarray, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "signature long, node long")
 
 
-def _sketch(s: np.ndarray) -> np.ndarray:
+def _sketch(s: np.ndarray) -> bytes:
     """Whether each slice of the hash space holds an odd number of elements, as packed bits.
 
     Two sketches differ in no more bits than their sets differ in elements.
     """
     counts = np.bincount((s >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((counts & 1).astype(bool))
+    return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
 def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    """The shingle set of each needed node (doc_id, node), as (node, size, sketch, shingles).
+    """The shingle set of each needed node (doc_id, node), as (node, shingles).
 
     A Bloom filter over the needed doc_ids thins the texts out first, so the
     join that follows moves few others.
@@ -149,12 +180,10 @@ def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
             for piece in pieces(batch.filter(pa.array(bloom.contains(shared.value, ids)))):
                 sets = shingle_sets(piece.column(1))
                 yield pa.record_batch({
-                    "doc_id": piece.column(0), "size": pa.array([len(s) for s in sets], pa.int64()),
-                    "sketch": pa.array([_sketch(s).tobytes() for s in sets], pa.binary()),
-                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+                    "doc_id": piece.column(0), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, size long, sketch binary, shingles binary").join(needed, "doc_id").drop("doc_id")
+        run, "doc_id long, shingles binary").join(needed, "doc_id").drop("doc_id")
 
 
 def _may_link(a: np.ndarray, b: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
@@ -167,18 +196,19 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough, by exact comparison."""
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar enough.
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    Sketches rule out most pairs; shingle sets are made and moved for the rest
+    only, and compared exactly.
+    """
+    spark = docs.sparkSession
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                c = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-                total = c["size_a"].to_numpy() + c["size_b"].to_numpy()
-                near = _may_link(_sketches(c["sketch_a"]), _sketches(c["sketch_b"]), total, percent)
+                total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+                near = _may_link(_sketches(batch.column("sketch_a")), _sketches(batch.column("sketch_b")), total, percent)
                 yield batch.select(["a", "b"]).filter(pa.array(near))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,13 +221,18 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     keep.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield piece.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sifted = (pairs.join(side("a", "size", "sketch"), "a").join(side("b", "size", "sketch"), "b")
-              .mapInArrow(sift, "a long, b long"))
-    return (sifted.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
+        return df.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    near = written(spark, pairs.join(side(nodes, "a", "size", "sketch"), "a").join(side(nodes, "b", "size", "sketch"), "b")
+                   .mapInArrow(sift, "a long, b long"), "near-pairs")
+    ends = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
+    sets = written(spark, _sets(docs, nodes.select("doc_id", "node").join(ends, "node")), "sets")
+    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
             .mapInArrow(compare, "a long, b long"))
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that share a signature, lie in different components and were never compared.
 
     Large signatures are cut into blocks of nodes, and each pair of blocks is
@@ -214,7 +249,7 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
                      "block", "node", "rep", "label")
-             .join(sets.select("node", "size", "sketch"), "node"))
+             .join(nodes.select("node", "size", "sketch"), "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[tuple[int, int]] = set()
@@ -253,36 +288,26 @@ def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
     columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        path = fresh_dir(spark, f"similarity-{name}")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    described = written(_describe(docs, percent), "documents")
-    uses = np.zeros(COUNT_CELLS, np.int64)
-    for row in described.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("uses").alias("uses")).toLocalIterator():
-        uses[row["cell"]] = row["uses"]
-    rank = np.argsort(np.argsort(uses, kind="stable"), kind="stable").astype(np.uint64)
+    described = written(spark, _describe(docs, percent), "documents")
+    rows = described.where("n_shingles IS NOT NULL")
+    nodes = written(spark, rows.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "nodes")
 
     same = Window.partitionBy("signature")
     shared = written(
-        _postings(docs, rank, percent)
+        spark, _postings(docs, _frequent(described), percent)
         .select("signature", "node", F.min("node").over(same).alias("rep"), F.max("node").over(same).alias("last"))
         .where(F.col("rep") < F.col("last")).select("signature", "node", "rep").distinct(), "signatures")
-    rows = described.where("cell IS NULL").select("doc_id", "n_shingles", "node")
-    firsts = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = written(_sets(docs, firsts.join(shared.select("node").distinct(), "node")), "sets")
-
     stars = shared.where(F.col("node") != F.col("rep")).select(F.col("rep").alias("a"), F.col("node").alias("b"))
-    links = written(_links(stars.distinct(), sets, percent), "links")
-    labels = written(connected_components(links), "labels")
-    more = written(_links(_open_pairs(shared, labels, sets, percent), sets, percent), "more-links")
+    links = written(spark, _links(stars.distinct(), nodes, docs, percent), "links")
+    labels = written(spark, connected_components(links), "labels")
+    more = written(spark, _links(_open_pairs(shared, labels, nodes, percent), nodes, docs, percent), "more-links")
     labels = connected_components(links.unionByName(more))
 
-    lowest = (firsts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    lowest = (nodes.select("node", "doc_id").join(labels, "node", "left")
+              .withColumn("label", F.coalesce("label", "node")))
     lowest = lowest.join(lowest.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label")
-    return rows.join(lowest.select("node", "component_id"), "node", "left").select(
+    return rows.select("doc_id", "n_shingles", "node").join(lowest.select("node", "component_id"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
