@@ -36,7 +36,6 @@ from chanlake.sources.tables import read_table
 SIMILAR_PERCENT = 80
 FREQUENT_SIGNATURES = 1 << 20
 COUNTED_AT_ONCE = 1 << 22
-SKETCH_BITS = 2048
 BLOCK_NODES = 1024
 _SIGNATURE_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,11 +158,18 @@ def _sketch(s: np.ndarray) -> bytes:
     """Whether each slice of the hash space holds an odd number of elements, as packed bits.
 
     Two sketches differ in no more bits than their sets differ in elements.
+    A sketch has about four bits per element, so large sets stay comparable.
     """
-    counts = np.bincount((s >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64), minlength=SKETCH_BITS)
+    bits = max(1024, 1 << (4 * len(s) - 1).bit_length())
+    counts = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
+def _folded(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch as it would be with ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
     """The shingle set of each needed node (doc_id, node), as (node, shingles).
 
@@ -188,14 +194,10 @@ def _sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
 
 def _may_link(a: np.ndarray, b: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
     """FALSE where the sketches alone prove that two sets of ``total`` elements together are too different."""
-    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    apart = np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
     return apart * (100 + percent) <= total * (100 - percent)
 
 
-def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-
-
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar enough.
 
@@ -207,9 +209,12 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) ->
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-                near = _may_link(_sketches(batch.column("sketch_a")), _sketches(batch.column("sketch_b")), total, percent)
-                yield batch.select(["a", "b"]).filter(pa.array(near))
+                total = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()).tolist()
+                near = []
+                for n, x, y in zip(total, batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist()):
+                    size = min(len(x), len(y))
+                    near.append(_may_link(_folded(x, size), _folded(y, size), n, percent))
+                yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,7 +260,8 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent:
         sent: set[tuple[int, int]] = set()
         for unit in sorted_runs(batches, ["signature", "x", "y"]):
             node, label, size, where = (unit.column(n).to_numpy() for n in ("node", "label", "size", "block"))
-            sketch, rep = _sketches(unit.column("sketch")), unit.column("rep")[0].as_py()
+            sketches, rep = unit.column("sketch").to_pylist(), unit.column("rep")[0].as_py()
+            sketch = np.stack([_folded(k, min(map(len, sketches))) for k in sketches])
             x, y = unit.column("x")[0].as_py(), unit.column("y")[0].as_py()
             for i in np.flatnonzero((where == x) & (node != rep)).tolist():
                 ask = np.flatnonzero((where == y) & (label != label[i]) & (node != rep)
