@@ -17,10 +17,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from chanlake.llm.batches import pieces
-from chanlake.llm.words import mix, word_hashes
+from chanlake.llm.words import NOT_ALPHANUMERIC, mix, word_hashes
 from chanlake.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -32,6 +33,11 @@ _PLACE_CODES = np.random.default_rng(5).integers(1, 2**63, WINDOW_WORDS, dtype=n
 _FILTER_BITS = 24
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes that ignore case and punctuation, and the offset of each text's first word."""
+    return word_hashes(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+
+
 def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
     """Under each mask, the hash of the window that starts at each word."""
     n = len(words) - WINDOW_WORDS + 1
@@ -100,7 +106,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[_Block]:
     """The benchmark (item_id, text) in blocks of about BLOCK_WORDS words, read one partition at a time."""
     ids, words, size = [], [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
-        found, _ = word_hashes(pa.array([row["text"]], pa.string()))
+        found, _ = plain_words(pa.array([row["text"]], pa.string()))
         if len(found) >= WINDOW_WORDS:
             ids.append(row["item_id"])
             words.append(found)
@@ -131,7 +137,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for piece in pieces(batch):
                     ids = piece.column(0).to_pylist()
                     rows = [(ids[t], shared.value.ids[item], *rest)
-                            for t, item, *rest in shared.value.overlaps(*word_hashes(piece.column(1)))]
+                            for t, item, *rest in shared.value.overlaps(*plain_words(piece.column(1)))]
                     columns = zip(*rows) if rows else [[]] * 5
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "first_word", "n_words", "n_matched"])
@@ -150,7 +156,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for piece in pieces(batch):
                     clean = np.ones(piece.num_rows, bool)
-                    clean[[t for t, *_ in shared.value.overlaps(*word_hashes(piece.column(at)))]] = False
+                    clean[[t for t, *_ in shared.value.overlaps(*plain_words(piece.column(at)))]] = False
                     yield piece.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

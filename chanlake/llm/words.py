@@ -14,6 +14,9 @@ SHINGLE_WORDS = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+NOT_ALPHANUMERIC = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
@@ -43,12 +46,15 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, in order, and the offset of each text's first word (one more than texts)."""
+def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, in order, and the offset of each text's first word (one more than texts).
+
+    ``separators`` marks the bytes that end a word; it must not mark any above 127.
+    """
     raw, at = text_bytes(texts)
     if len(raw) == 0:
         return np.empty(0, np.uint64), np.zeros(len(at), np.int64)
-    inside = (raw != 32) & ((raw < 9) | (raw > 13))
+    inside = ~separators[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = at[:-1][at[:-1] < len(raw)]

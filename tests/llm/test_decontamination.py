@@ -20,7 +20,7 @@ def edited(text: str, every: int) -> str:
 
 
 DOCS = [
-    (0, within(ITEMS[0][1], 10)), (1, within(ITEMS[1][1].upper().replace(" ", "\n  "), 0)), (2, within(edited(ITEMS[0][1], 7), 4)),
+    (0, within(ITEMS[0][1], 10)), (1, within(ITEMS[1][1].upper().replace(" ", ",\n  "), 0)), (2, within(edited(ITEMS[0][1], 7), 4)),
     (3, within(ITEMS[3][1], 5)), (4, within(ITEMS[4][1], 5)), (5, within("", 200)), (6, None), (7, ""), (8, "w1"),
     (9, within(" ".join(ITEMS[5][1].split()[20:40]), 3)), (10, within(edited(ITEMS[5][1], 2), 3)),
     (11, within(" ".join(ITEMS[5][1].split()[:9]), 3)),
