@@ -11,15 +11,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = 8 << 20
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings the message jobs depend on.
 
     Channel exports may repeat a key inside one JSON object; the JSON standard
     keeps the last value, so variant parsing must accept duplicates instead of
-    treating the whole payload as malformed.
+    treating the whole payload as malformed.  Batches sent to Python functions
+    are bounded in bytes, as rows may hold photos or whole books.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     return spark
 
 
