@@ -36,6 +36,7 @@ from chanlake.sources.store import written
 from chanlake.sources.tables import read_table
 
 BLOCK_LINES = 2000
+BLOCKS_PER_TASK = 4
 _CAPTURE = "key string, page_id long, file string, offset long, length long"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
@@ -216,7 +217,8 @@ def look_up(urls: DataFrame, index: CaptureIndex) -> DataFrame:
                     yield _batch([decode_record(cut(file, *place)) for place in sorted(records)], _RECORD)
 
     places = urls.select("url").mapInArrow(locate, "key string, block long").distinct()
-    return places.repartition("block").sortWithinPartitions("block").mapInArrow(read, _RECORD)
+    tasks = -(-len(index.blocks) // BLOCKS_PER_TASK) or 1
+    return places.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
