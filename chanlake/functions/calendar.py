@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zoneless timestamp to another, whatever the session's time zone."""
+    return ((end - start).cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def date_key(d: Column) -> Column:
     """Day as a YYYYMMDD integer."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

@@ -45,16 +45,13 @@ def merge_partitioned(spark: SparkSession, target_path: str, delta: DataFrame, k
 
     No stale copy of a replaced row survives, including one that moved to
     another partition.  When the target's columns differ from the delta's the
-    table is rewritten once onto the delta's schema, without backfill, into a
-    new folder whose path is returned.
+    table is rewritten once onto the delta's schema, without backfill.
     """
     columns = delta.columns
     target = store.read(spark, target_path)
     if set(target.dtypes) != set(delta.dtypes):
         synced = sync_schema(target, delta.schema)
-        new_path = fresh_dir(spark, "fct_messages")
-        store.write(synced, new_path, partition_by=[part])
-        target_path = new_path
+        store.replace(spark, synced, target_path, partition_by=[part])
     target = store.read(spark, target_path, columns)
     delta_keys = delta.select(key).distinct()
     matched = target.join(delta_keys, key, "left_semi")

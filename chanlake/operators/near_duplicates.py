@@ -7,15 +7,10 @@ gets a MinHash signature, computed row by row with built-in higher-order
 functions, and the signature is cut into bands; texts sharing a band land in
 the same bucket.
 
-A bucket never emits all pairs of its members.  Each bucket picks one
-representative (its smallest text key) and links every member whose
-signature agrees with the representative's in at least ``min_similarity`` of
-its positions: the number of links grows with the members, not with their
-square, even when one bucket holds a large share of all texts.  Groups are
-the connected components of those links, found by min-label propagation:
-every round sends each node's label over its links and keeps the minimum,
-until no label changes.  The labels are checkpointed every round, so lineage
-stays short and a lost executor recomputes one round only.
+A bucket never emits all pairs of its members.  It compares them with a few
+representatives, links those whose signatures agree in at least
+``min_similarity`` of their positions, and goes on with new representatives
+for the rest.  Groups are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -23,12 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chanlake.functions.calendar import micros_between
 from chanlake.functions.text import normal_form, tokens
+from chanlake.operators.components import connected_components
 from chanlake.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
 BANDS = 15
 ROWS_PER_BAND = 4
+# Representatives per bucket and round.
+REPRESENTATIVES = 4
 NUM_HASHES = BANDS * ROWS_PER_BAND
 # Texts of one template that differ in product and price agree on about 0.4
 # of their shingles; a repost with one word changed agrees on 0.7 or more.
@@ -74,21 +73,28 @@ def agreement(a: Column, b: Column) -> Column:
     return F.aggregate(same, F.lit(0), lambda acc, x: acc + x) / F.size(a)
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """Connected components of ``(a, b)`` links: each linked node with the smallest node of its component."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("label"))
-    while True:
-        sent = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("label").alias("sent"))
-        step = (labels.select("node", F.col("label").alias("sent"), F.col("label").alias("old"))
-                .unionByName(sent.withColumn("old", F.lit(None).cast("binary")))
-                .groupBy("node").agg(F.min("sent").alias("label"), F.min("old").alias("old")))
-        step = step.checkpoint()
-        changed = step.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = step.select("node", "label")
-        if changed == 0:
-            return labels
+def bucket_links(buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) between the texts of each bucket (band, bucket, text_key, sig) that agree well enough.
+
+    Each round compares a bucket's texts with a few representatives.  Texts
+    that match none of them go on to the next round with new ones, until every
+    text has matched or has been a representative itself; a bucket that mixes
+    many families of texts finds them all without comparing all pairs.
+    """
+    found, rest, turn = None, buckets, 0
+    while turn == 0 or not rest.isEmpty():
+        slot = F.pmod(F.xxhash64("text_key", F.lit(turn)), F.lit(REPRESENTATIVES))
+        first = rest.groupBy("band", "bucket", slot.alias("slot")).agg(
+            F.min_by(F.struct("text_key", "sig"), "text_key").alias("rep"), F.count(F.lit(1)).alias("n"))
+        reps = first.groupBy("band", "bucket").agg(F.collect_list("rep").alias("reps"), F.sum("n").alias("n")).where("n > 1")
+        near = F.filter("reps", lambda r: (r["text_key"] != F.col("text_key")) & (agreement(F.col("sig"), r["sig"]) >= min_similarity))
+        met = rest.join(reps, ["band", "bucket"]).select(
+            "band", "bucket", "text_key", "sig", F.transform(near, lambda r: r["text_key"]).alias("near"),
+            F.exists("reps", lambda r: r["text_key"] == F.col("text_key")).alias("is_rep")).checkpoint()
+        links = met.select(F.col("text_key").alias("a"), F.explode("near").alias("b"))
+        found = links if found is None else found.unionByName(links)
+        rest, turn = met.where((F.size("near") == 0) & ~F.col("is_rep")).select("band", "bucket", "text_key", "sig"), turn + 1
+    return found.distinct()
 
 
 def near_duplicate_groups(messages: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -115,17 +121,7 @@ def near_duplicate_groups(messages: DataFrame, min_similarity: float = MIN_SIMIL
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                                  lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * ROWS_PER_BAND + 1,
                                                                  ROWS_PER_BAND)))).alias("band", "bucket"))
-    reps = buckets.groupBy("band", "bucket").agg(
-        F.min_by(F.struct("text_key", "sig"), F.col("text_key")).alias("rep"),
-        F.count(F.lit(1)).alias("n"),
-    ).where(F.col("n") > 1).select("band", "bucket", F.col("rep.text_key").alias("rep_key"),
-                                   F.col("rep.sig").alias("rep_sig"))
-    links = (buckets.join(reps, ["band", "bucket"])
-             .where((F.col("text_key") != F.col("rep_key"))
-                    & (agreement(F.col("sig"), F.col("rep_sig")) >= min_similarity))
-             .select(F.col("text_key").alias("a"), F.col("rep_key").alias("b"))
-             .distinct().checkpoint())
-    comp = _components(links)
+    comp = connected_components(bucket_links(buckets, min_similarity))
 
     labelled = (m.join(comp.withColumnRenamed("node", "text_key"), "text_key", "left")
                 .withColumn("group_key", F.coalesce(F.col("label"), F.col("text_key"))))
@@ -158,7 +154,7 @@ def repost_pairs(groups: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("f.message_date").alias("d"), F.col("f.message_id").alias("i"),
                        F.col("channel_name").alias("c"))).alias("o"))
     j = firsts.join(origin, "group_id").where(~F.col("channel_name").eqNullSafe(F.col("o.c")))
-    lag = (F.unix_timestamp(F.col("f.message_date")) - F.unix_timestamp(F.col("o.d"))) / 3600.0
+    lag = F.floor(micros_between(F.col("o.d"), F.col("f.message_date")) / 1_000_000) / 3600.0
     return j.groupBy(F.col("o.c").alias("first_channel"), F.col("channel_name").alias("repost_channel")).agg(
         F.count(F.lit(1)).alias("n_groups"),
         F.min(lag).alias("min_lag_hours"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chanlake.functions.calendar import micros_between
+
 
 def longest_gaps(rows: DataFrame, group: str, ts: str, tie: str, bucket: str = "day") -> DataFrame:
     """Per ``group``: the longest time between consecutive rows ordered by ``(ts, tie)``.
@@ -30,11 +32,11 @@ def longest_gaps(rows: DataFrame, group: str, ts: str, tie: str, bucket: str = "
     cross = (ends.withColumn("prev_last", F.lag("last_ts").over(wb)).where(F.col("prev_last").isNotNull())
              .select("g", F.col("prev_last").alias("gap_start"), F.col("first_ts").alias("gap_end")))
     gaps = inner.unionByName(cross)
-    secs = (F.unix_micros(F.col("gap_end").cast("timestamp")) - F.unix_micros(F.col("gap_start").cast("timestamp")))
-    gaps = gaps.withColumn("gap_us", secs)
+    gaps = gaps.withColumn("gap_us", micros_between(F.col("gap_start"), F.col("gap_end")))
+    age = micros_between(F.col("gap_start"), F.lit("2100-01-01 00:00:00").cast("timestamp_ntz"))
     best = gaps.groupBy("g").agg(
         F.max_by(F.struct("gap_us", "gap_start", "gap_end"),
-                 F.struct(F.col("gap_us"), (-F.unix_micros(F.col("gap_start").cast("timestamp"))).alias("early"))
+                 F.struct(F.col("gap_us"), age.alias("early"))
                  ).alias("m"))
     groups = r.select("g").distinct()
     out = groups.join(best, "g", "left")

@@ -43,16 +43,26 @@ def resolve_roots(edges: DataFrame) -> DataFrame:
     """Roots and depths for ``(g, node, parent)``; ``parent`` is NULL or a node of the same group.
 
     Output: g, node, root, depth.  A chain that enters a cycle ends at the
-    cycle's smallest node.
+    cycle's smallest node.  Nodes without any link take no part in the rounds.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
+    replied = edges.where(F.col("parent").isNotNull()).select("g", F.col("parent").alias("node")).distinct()
+    lone = edges.where(F.col("parent").isNull()).join(replied, ["g", "node"], "left_anti").select(
+        "g", "node", F.col("node").alias("root"), F.lit(0).alias("depth"))
+    edges = edges.where(F.col("parent").isNotNull()).unionByName(
+        edges.where(F.col("parent").isNull()).join(replied, ["g", "node"], "left_semi"))
+    return lone.unionByName(_resolve_linked(edges))
+
+
+def _resolve_linked(edges: DataFrame) -> DataFrame:
+    """:func:`resolve_roots` for nodes that have a parent or are one."""
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = edges.count()
+    n = edges.where(F.col("parent").isNotNull()).count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     start = edges.select(
         "g", "node",
         F.coalesce("parent", "node").alias("anc"),
-        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.col("parent").isNull().alias("done"),
         F.least("node", F.coalesce("parent", "node")).alias("minid"),
     ).checkpoint()
@@ -71,7 +81,7 @@ def resolve_roots(edges: DataFrame) -> DataFrame:
     restart = cut.select(
         "g", "node",
         F.coalesce("parent", "node").alias("anc"),
-        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.col("parent").isNull().alias("done"),
         F.col("node").alias("minid"),
     ).checkpoint()

@@ -20,9 +20,10 @@ RAW_BY_CHANNEL_COLUMNS = ["channel_name", "id", "message", "scraped_at"]
 
 
 def _starting_raw(spark: SparkSession, data_dir: str, raw_dir: str) -> DataFrame:
-    """The existing raw table: ``raw_messages``, after making sure the target exists."""
+    """The raw table that earlier loads left in ``raw_dir``, or ``raw_messages`` when there was none."""
     store.create_if_absent(spark, raw_dir, upsert.RAW_SCHEMA)
-    return existing_raw(spark, data_dir)
+    found = store.read(spark, raw_dir)
+    return existing_raw(spark, data_dir) if found.isEmpty() else found
 
 
 def load_lake_to_raw(spark: SparkSession, data_dir: str, load_time: Column | None = None,
@@ -38,7 +39,7 @@ def load_lake_to_raw(spark: SparkSession, data_dir: str, load_time: Column | Non
     lines = read_table(spark, data_dir, "lake_messages")
     store.write(lake.load_audit(lines), audit_dir)
     merged = upsert.upsert_by_id(raw, lake.accepted_lines(lines), load_time)
-    store.write(merged, raw_dir)
+    store.replace(spark, merged, raw_dir)
     return store.read(spark, raw_dir, RAW_COLUMNS)
 
 
@@ -49,7 +50,7 @@ def load_lake_to_raw_by_channel(spark: SparkSession, data_dir: str, load_time: C
     raw = _starting_raw(spark, data_dir, raw_dir)
     lines = read_table(spark, data_dir, "lake_messages")
     merged = upsert.upsert_by_channel(raw, lake.accepted_lines(lines), load_time)
-    store.write(merged, raw_dir)
+    store.replace(spark, merged, raw_dir)
     return store.read(spark, raw_dir, RAW_BY_CHANNEL_COLUMNS)
 
 
@@ -72,5 +73,5 @@ def load_lake_files_to_raw(spark: SparkSession, data_dir: str, load_time: Column
     rows = lake.explode_array_files(read_table(spark, data_dir, "lake_files"))
     accepted = rows.where(~F.col("file_bad"))
     merged = upsert.upsert_files_by_id(raw, accepted, load_time)
-    store.write(merged, raw_dir)
+    store.replace(spark, merged, raw_dir)
     return store.read(spark, raw_dir, RAW_COLUMNS)

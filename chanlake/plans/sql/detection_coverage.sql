@@ -3,7 +3,7 @@ SELECT channel_name, n_photo_messages, n_with_file, n_detected,
 FROM (SELECT f.channel_name,
              count(*) FILTER (WHERE f.has_image) AS n_photo_messages,
              count(*) FILTER (WHERE f.has_image AND i.path IS NOT NULL) AS n_with_file,
-             count(*) FILTER (WHERE f.has_image AND i.path IS NOT NULL AND d.message_id IS NOT NULL) AS n_detected
+             count(*) FILTER (WHERE d.message_id IS NOT NULL) AS n_detected
       FROM fact f
       LEFT JOIN (SELECT DISTINCT path FROM image_files WHERE length > 0) i ON i.path = f.image_path
       LEFT JOIN (SELECT DISTINCT channel_id, message_id FROM kept_on_fact) d

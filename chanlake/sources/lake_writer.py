@@ -1,23 +1,22 @@
-"""Writing the line-layout lake: JSON Lines under scrape_date=… folders.
+"""Writing the line-layout lake: JSON Lines under scrape_date=…/channel_name=… folders.
 
-Each line carries its channel, landing time and position, so part-file names
-carry no meaning.  The lake is partitioned by scrape date only: a task then
-opens one file per date it holds, not one per (date, channel), which keeps the
-file count bounded by tasks × dates however many channels there are.  NULL
-fields are written, not dropped, and timestamps keep microseconds.
+Each line carries its landing time and position, so part-file names carry no
+meaning.  NULL fields are written, not dropped, and timestamps keep
+microseconds.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanlake.session import fresh_dir
 from chanlake.sources import store
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 PARTITION = "scrape_date"
+FOLDERS = [PARTITION, "channel_name"]
 LINE_COLUMNS = ["channel_name", "landed_at", "pos", "payload"]
 # Lines per lake file at most.
 MAX_LINES_PER_FILE = 1_000_000
@@ -32,11 +31,10 @@ def _writer(df: DataFrame):
 
 def write_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Append lines (scrape_date, channel_name, landed_at, pos, payload) to the lake at ``root``."""
-    # Sorting within each task by date keeps one open file per task; no
-    # shuffle, so a channel or date holding most lines is still written by
-    # many tasks.
-    ordered = lines.select(PARTITION, *LINE_COLUMNS).sortWithinPartitions(PARTITION, "channel_name")
-    _writer(ordered).mode(mode).partitionBy(PARTITION).json(root)
+    # Rebalancing gives each folder few files, and still splits a channel
+    # that holds most lines over several tasks.
+    placed = store.by_partition(lines.select(PARTITION, *LINE_COLUMNS), FOLDERS)
+    _writer(placed).mode(mode).partitionBy(*FOLDERS).json(root)
 
 
 def read_lines(spark: SparkSession, root: str, payload_type: str = "string") -> DataFrame:
@@ -51,11 +49,11 @@ def compact_date(spark: SparkSession, root: str, scrape_date: str,
     """Rewrite one scrape date into files of about ``target_file_bytes``; lines unchanged.
 
     The file count comes from the folder's size on disk, so sizing costs no
-    pass over the data.  Lines are spread round-robin, so a channel holding
-    most of the date still fills many files in parallel; within a file they
-    stay grouped by channel.  The compacted copy is written completely to a
-    fresh folder first; only then is the date's folder replaced by it.
-    Returns the number of files written.
+    pass over the data.  Lines are spread by ranges of channel and time, so a
+    channel holding most of the date fills many files in parallel.  The new
+    copy is complete, in a hidden folder beside the old one, before the two
+    change places; if that fails, the old one is put back.  The old copy stays
+    in a hidden folder that readers skip.  Returns the number of files written.
     """
     part = f"{root.rstrip('/')}/{PARTITION}={scrape_date}"
     fs, old = store._fs_path(spark, part)
@@ -64,10 +62,32 @@ def compact_date(spark: SparkSession, root: str, scrape_date: str,
     size = fs.getContentSummary(old).getLength()
     n_files = max(1, math.ceil(size / target_file_bytes))
     df = spark.read.option("timestampNTZFormat", TS_FORMAT).schema(
-        "channel_name string, landed_at timestamp_ntz, pos int, payload string").json(part)
-    staged = fresh_dir(spark, "lake_compact")
-    _writer(df.repartition(n_files).sortWithinPartitions("channel_name", "landed_at", "pos")).json(staged)
-    _, new = store._fs_path(spark, staged)
-    fs.delete(old, True)
-    fs.rename(new, old)
-    return n_files
+        "landed_at timestamp_ntz, pos int, payload string, channel_name string").json(part)
+    run = uuid.uuid4().hex
+    staged, aside = f"{root.rstrip('/')}/_compacted-{run}", f"{root.rstrip('/')}/_replaced-{run}"
+    (_writer(df.repartitionByRange(n_files, "channel_name", "landed_at", "pos")
+             .sortWithinPartitions("channel_name", "landed_at", "pos")).partitionBy("channel_name").json(staged))
+    swap(fs, old, store._fs_path(spark, staged)[1], store._fs_path(spark, aside)[1])
+    return sum(1 for _ in _files(fs, old))
+
+
+def swap(fs, old, new, aside) -> None:
+    """Put folder ``new`` in the place of ``old``, which moves to ``aside``; on failure ``old`` is back in its place."""
+    if not fs.rename(old, aside):
+        raise OSError(f"could not move {old}")
+    try:
+        moved = fs.rename(new, old)
+    except Exception:
+        fs.rename(aside, old)
+        raise
+    if not moved:
+        fs.rename(aside, old)
+        raise OSError(f"could not move {new} to {old}")
+
+
+def _files(fs, folder):
+    found = fs.listFiles(folder, True)
+    while found.hasNext():
+        name = found.next().getPath().getName()
+        if name.startswith("part-"):
+            yield name

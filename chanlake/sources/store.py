@@ -67,3 +67,8 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df``, which may read from ``path``, over the table at ``path``."""
+    write(written(spark, df, "replacement"), path, partition_by)

@@ -24,6 +24,7 @@ TABLE_COLUMNS = {
                           ("object_class", "string"), ("confidence", "double"),
                           ("box", "struct<x_min:double,y_min:double,x_max:double,y_max:double>"),
                           ("model_version", "string"), ("detected_at", "timestamp_ntz")],
+    "image_hashes": [("image_path", "string"), ("phash", "bigint"), ("width", "int"), ("height", "int")],
 }
 
 

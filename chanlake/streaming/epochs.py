@@ -19,9 +19,14 @@ _PREFIX = "epoch="
 
 
 class EpochTable:
-    """A table with one complete version per micro-batch."""
+    """A table with one complete version per micro-batch.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``keep``, each version replaces the one before it, and of the versions
+    that this object wrote only the last ``keep`` stay on disk.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        self.keep, self.own = keep, []
         self.spark = spark
         self.root = root.rstrip("/")
 
@@ -62,6 +67,10 @@ class EpochTable:
 
     def write(self, df: DataFrame, epoch: int) -> None:
         store.write(df, self.path(epoch))
+        self.own = [*(e for e in self.own if e != epoch), epoch]
+        while self.keep and len(self.own) > self.keep:
+            fs, old = store._fs_path(self.spark, self.path(self.own.pop(0)))
+            fs.delete(old, True)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -32,7 +32,7 @@ class RawStream:
 
     def __init__(self, spark: SparkSession, work: str):
         self.work = work.rstrip("/")
-        self.versions = EpochTable(spark, f"{self.work}/raw")
+        self.versions = EpochTable(spark, f"{self.work}/raw", keep=2)
         self.changes = EpochTable(spark, f"{self.work}/raw_changes")
         self.checkpoint = f"{self.work}/checkpoints/lake_to_raw"
 

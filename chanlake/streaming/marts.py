@@ -38,7 +38,7 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str, late: str = "merge",
     prepare(spark)
     work = (work or fresh_dir(spark, "stream_fact_refresh")).rstrip("/")
     stream_lake_to_raw_into(spark, data_dir, work)
-    seen = EpochTable(spark, f"{work}/raw_seen")
+    seen = EpochTable(spark, f"{work}/raw_seen", keep=2)
     fact_path = f"{work}/fct_messages"
     if not store.exists(spark, fact_path):
         store.write(model_over(existing_raw(spark, data_dir)).fact, fact_path, partition_by=["date_key"])
@@ -54,7 +54,9 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str, late: str = "merge",
         store.write(m.dim_dates, f"{work}/dim_dates")
         delta = marts.fact_columns(model_over(batch).fact_named)
         if late == "drop":
-            delta = I.high_water_filter(delta, store.read(spark, fact_path))
+            current = store.read(spark, fact_path)
+            if not current.isEmpty():  # an empty fact takes every row, as a first run does
+                delta = I.high_water_filter(delta, current)
         staged = fresh_dir(spark, "fct_stream_delta")
         store.write(delta, staged)
         d = store.read(spark, staged, marts.FACT_COLUMNS)
@@ -68,13 +70,21 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str, late: str = "merge",
 MENTION_COLUMNS = ["channel_name", "message_id", "line_no", "product"]
 
 
+def ten_most_mentioned(mentions: DataFrame) -> DataFrame:
+    """The ten products that most messages mention, ranked."""
+    counts = mentions.groupBy("product").agg(F.count_distinct("message_id").alias("n_messages"))
+    first = counts.orderBy(F.desc("n_messages"), F.col("product")).limit(10)
+    by_count = Window.orderBy(F.desc("n_messages"), F.col("product"))
+    return first.select(F.row_number().over(by_count).cast("int").alias("rank"), "product", "n_messages")
+
+
 def stream_mentions_into(spark: SparkSession, data_dir: str, work: str) -> tuple[EpochTable, EpochTable]:
     """Maintain the mention table and the top-ten products from the raw change feed."""
     prepare(spark)
     stream_lake_to_raw_into(spark, data_dir, work)
     lexicon = read_table(spark, data_dir, "product_lexicon")
-    mentions = EpochTable(spark, f"{work}/product_mentions")
-    top = EpochTable(spark, f"{work}/top_products")
+    mentions = EpochTable(spark, f"{work}/product_mentions", keep=2)
+    top = EpochTable(spark, f"{work}/top_products", keep=2)
     initial_fact = model_over(existing_raw(spark, data_dir)).fact_named
 
     def mentions_of(fact_named: DataFrame) -> DataFrame:
@@ -88,11 +98,7 @@ def stream_mentions_into(spark: SparkSession, data_dir: str, work: str) -> tuple
             model_over(batch).staging.select("message_id")).distinct()
         now = prev.join(gone, "message_id", "left_anti").unionByName(mentions_of(changed_fact))
         mentions.write(now, epoch)
-        current = mentions.read(epoch)
-        counts = current.groupBy("product").agg(F.count_distinct("message_id").alias("n_messages"))
-        t = counts.orderBy(F.desc("n_messages"), F.col("product")).limit(10)
-        w = Window.orderBy(F.desc("n_messages"), F.col("product"))
-        top.write(t.select(F.row_number().over(w).cast("int").alias("rank"), "product", "n_messages"), epoch)
+        top.write(ten_most_mentioned(mentions.read(epoch)), epoch)
 
     run_available(_changes_stream(spark, work), handle, f"{work}/checkpoints/mentions")
     return mentions, top
@@ -116,5 +122,6 @@ def stream_top_products(spark: SparkSession, data_dir: str, work: str | None = N
     _, top = stream_mentions_into(spark, data_dir, work)
     last = top.latest_before()
     if last is None:
-        return spark.createDataFrame([], "rank int, product string, n_messages bigint")
+        existing = model_over(existing_raw(spark, data_dir)).fact_named
+        return ten_most_mentioned(mention_lines(existing, read_table(spark, data_dir, "product_lexicon")))
     return top.read(last).select("rank", "product", "n_messages")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from chanlake.sources import lake_writer
-from tests.helpers import msg
+from chanlake.plans.landing import land_archive_to_lake
+from chanlake.sources import lake_writer, store
+from tests.helpers import msg, write_tables
 
 
 def _rows(df):
@@ -29,14 +33,44 @@ def test_compact_date_keeps_lines_and_reduces_files(spark, workdir):
                      F.col("ts").cast("timestamp_ntz").alias("landed_at"), "pos", "payload"))
     root = str(workdir / "lake")
     lake_writer.write_lines(lines.repartition(6), root)
-    before_files = glob.glob(f"{root}/scrape_date=2024-09-02/*.json")
-    other_before = sorted(glob.glob(f"{root}/scrape_date=2024-09-03/*.json"))
+    before_files = glob.glob(f"{root}/scrape_date=2024-09-02/*/*.json")
+    other_before = sorted(glob.glob(f"{root}/scrape_date=2024-09-03/*/*.json"))
     assert len(before_files) > 1
 
     n = lake_writer.compact_date(spark, root, "2024-09-02")
 
-    after_files = glob.glob(f"{root}/scrape_date=2024-09-02/*.json")
-    assert n == 1 and len(after_files) == 1
-    assert sorted(glob.glob(f"{root}/scrape_date=2024-09-03/*.json")) == other_before
+    after_files = glob.glob(f"{root}/scrape_date=2024-09-02/*/*.json")
+    assert n == len(after_files) == len({r[1] for r in rows if r[0] == "2024-09-02"})
+    assert sorted(glob.glob(f"{root}/scrape_date=2024-09-03/*/*.json")) == other_before
     back = lake_writer.read_lines(spark, root)
     assert _rows(back) == _rows(lines)
+
+
+def test_a_failed_swap_leaves_the_old_date_readable(spark, workdir):
+    line = [("2024-09-02", "c", "2024-09-02 01:00:00", 0, "{}")]
+    lines = spark.createDataFrame(line, "d string, channel_name string, ts string, pos int, payload string").select(
+        F.to_date("d").alias("scrape_date"), "channel_name", F.col("ts").cast("timestamp_ntz").alias("landed_at"), "pos", "payload")
+    root = str(workdir / "lake")
+    lake_writer.write_lines(lines, root)
+    fs, old = store._fs_path(spark, f"{root}/scrape_date=2024-09-02")
+    missing, aside = (store._fs_path(spark, f"{root}/_{name}")[1] for name in ("missing", "aside"))
+    with pytest.raises(Exception):
+        lake_writer.swap(fs, old, missing, aside)
+    assert _rows(lake_writer.read_lines(spark, root)) == _rows(lines)
+
+
+def test_landed_archive_keeps_registered_channels_in_their_folders(spark, workdir):
+    image = "data/raw/telegram_images/2025-01-06/Shop/7.jpg"
+    when = dt.datetime(2025, 1, 6, 9)
+    photo = {"_": "MessageMediaPhoto", "photo": {"id": 1}}
+    data = write_tables(spark, workdir, {
+        "channel_registry": [("Shop", "https://chan.example/shop", when)],
+        "image_files": [(image, when, 3, b"abc")],
+        "channel_archive": [("https://chan.example/shop", msg(id=7, message=None, media=photo), when),
+                            ("https://chan.example/shop", msg(id=8, message="x", media=photo, channel_name="old"), when),
+                            ("https://chan.example/shop/", msg(id=9, message="other link"), when)]})
+    out = land_archive_to_lake(spark, data, str(workdir / "lake")).select("channel_name", "pos", F.to_json("payload").alias("p")).collect()
+    payloads = {json.loads(r["p"])["id"]: json.loads(r["p"]) for r in out}
+    assert payloads == {7: {"id": 7, "message": None, "media": photo, "channel_name": "Shop", "image_path": image},
+                        8: {"id": 8, "message": "x", "media": photo, "channel_name": "Shop"}}
+    assert glob.glob(f"{workdir}/lake/scrape_date=2025-01-06/channel_name=Shop/*.json")

@@ -7,7 +7,7 @@ import itertools
 import regex
 from pyspark.sql import functions as F
 
-from chanlake.operators.near_duplicates import near_duplicate_groups
+from chanlake.operators.near_duplicates import bucket_links, near_duplicate_groups
 
 SCHEMA = "channel_name string, message_id bigint, message_date timestamp_ntz, message_text string"
 
@@ -85,3 +85,14 @@ def test_one_large_bucket_becomes_one_group(spark):
     groups = {r.group_id for r in out}
     assert len(groups) == 1
     assert len(out) == 400 and {r.n_messages for r in out} == {400} and {r.n_channels for r in out} == {3}
+
+
+def test_two_families_in_one_bucket_are_both_found(spark):
+    # made-up signatures: every text shares the first band, and agrees with its own family only
+    rows = [(0, 1, f"f{i % 9}-{i:03d}".encode(), [1] * 4 + [i % 9 + 10] * 55 + [i]) for i in range(180)]
+    links = bucket_links(spark.createDataFrame(rows, "band int, bucket bigint, text_key binary, sig array<bigint>"), 0.7).collect()
+    groups = {}
+    for a, b in links:
+        assert bytes(a)[:2] == bytes(b)[:2]
+        groups.setdefault(bytes(a)[:2], set()).update((bytes(a), bytes(b)))
+    assert len(groups) == 9 and all(len(g) == 20 for g in groups.values()) and len(links) < 180 * 9
