@@ -56,7 +56,8 @@ def merge_partitioned(spark: SparkSession, target_path: str, delta: DataFrame, k
     delta_keys = delta.select(key).distinct()
     matched = target.join(delta_keys, key, "left_semi")
     if matched.isEmpty():
-        store.by_partition(delta, [part]).write.mode("append").partitionBy(part).parquet(target_path)
+        with store.spread_folders(spark):
+            store.by_partition(delta, [part]).write.mode("append").partitionBy(part).parquet(target_path)
         return target_path
     affected = matched.select(part).union(delta.select(part)).distinct()
     kept = target.join(affected, part, "left_semi").join(delta_keys, key, "left_anti")
@@ -66,8 +67,9 @@ def merge_partitioned(spark: SparkSession, target_path: str, delta: DataFrame, k
     store.write(kept.unionByName(delta), staged_path)
     staged = store.read(spark, staged_path, columns)
     affected_values = {r[0] for r in affected.collect()}
-    (store.by_partition(staged, [part]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(target_path))
+    with store.spread_folders(spark):
+        (store.by_partition(staged, [part]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(target_path))
     present = {r[0] for r in staged.select(part).distinct().collect()}
     for value in affected_values - present:
         store.remove_partition(spark, target_path, part, value)

@@ -34,7 +34,8 @@ def write_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
     # Rebalancing gives each folder few files, and still splits a channel
     # that holds most lines over several tasks.
     placed = store.by_partition(lines.select(PARTITION, *LINE_COLUMNS), FOLDERS)
-    _writer(placed).mode(mode).partitionBy(*FOLDERS).json(root)
+    with store.spread_folders(lines.sparkSession):
+        _writer(placed).mode(mode).partitionBy(*FOLDERS).json(root)
 
 
 def read_lines(spark: SparkSession, root: str, payload_type: str = "string") -> DataFrame:

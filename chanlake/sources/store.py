@@ -7,6 +7,8 @@ through Spark's own writers, so a lost executor only retries its tasks.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chanlake.session import fresh_dir
@@ -41,10 +43,27 @@ def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+@contextmanager
+def spread_folders(spark: SparkSession):
+    """Let a partitioned write use every core although its rows are few.
+
+    Adaptive execution packs less than a megabyte into one task, which then
+    opens hundreds of day folders one after the other.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "16k")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing any earlier copy in full."""
     if partition_by:
-        by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        with spread_folders(df.sparkSession):
+            by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
