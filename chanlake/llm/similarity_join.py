@@ -20,6 +20,7 @@ joins two components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,11 @@ from chanlake.sources.tables import read_table
 SIMILAR_PERCENT = 80
 FREQUENT_SIGNATURES = 1 << 20
 COUNTED_AT_ONCE = 1 << 22
-BLOCK_NODES = 1024
+BLOCK_NODES = 512
 _SIGNATURE_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+@lru_cache
 def _band_limits(percent: int) -> np.ndarray:
     """The smallest set size of each band; a band's largest size is below its smallest / similarity."""
     limits = [1]
@@ -241,40 +243,47 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent:
     """Pairs of nodes that share a signature, lie in different components and were never compared.
 
     Large signatures are cut into blocks of nodes, and each pair of blocks is
-    one unit of work, so no task holds more than two blocks.  Only pairs that
-    the sketches cannot rule out are returned.
+    one unit of work, so no task holds more than two blocks at a time.  All
+    signatures that touch one component use the same blocks, and their units
+    for a pair of blocks meet in one task; a pair that shares many signatures
+    is therefore found once.  Only pairs that the sketches cannot rule out are
+    returned.
     """
     placed = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    open_ = placed.groupBy("signature").agg(
+    open_ = written(shared.sparkSession, placed.groupBy("signature").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("nodes"),
     ).where((F.col("low") < F.col("high")) & (F.col("nodes") > 2)).select(
-        "signature", F.ceil(F.col("nodes") / BLOCK_NODES).cast("int").alias("blocks"))
+        "signature", "low", "nodes"), "open-signatures")
+    blocks = open_.groupBy("low").agg(F.ceil(F.max("nodes") / BLOCK_NODES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    units = (placed.join(open_, "signature").withColumn("block", block)
+    units = (placed.join(open_.join(blocks, "low"), "signature").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+             .select("low", "signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
                      "block", "node", "rep", "label")
              .join(nodes.select("node", "size", "sketch"), "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[tuple[int, int]] = set()
-        for unit in sorted_runs(batches, ["signature", "x", "y"]):
+        last = None
+        for unit in sorted_runs(batches, ["low", "x", "y", "signature"]):
+            place = tuple(unit.column(n)[0].as_py() for n in ("low", "x", "y"))
+            if place != last and len(sent) > 10_000:
+                yield _pairs(sent)
+                sent.clear()
+            last = place
             node, label, size, where = (unit.column(n).to_numpy() for n in ("node", "label", "size", "block"))
             sketches, rep = unit.column("sketch").to_pylist(), unit.column("rep")[0].as_py()
             sketch = np.stack([_folded(k, min(map(len, sketches))) for k in sketches])
-            x, y = unit.column("x")[0].as_py(), unit.column("y")[0].as_py()
+            _, x, y = place
             for i in np.flatnonzero((where == x) & (node != rep)).tolist():
                 ask = np.flatnonzero((where == y) & (label != label[i]) & (node != rep)
                                      & ((node > node[i]) if x == y else True))
                 if len(ask):
                     near = ask[_may_link(sketch[ask], sketch[i][None, :], size[ask] + size[i], percent)]
                     sent.update((min(node[i], n), max(node[i], n)) for n in node[near])
-            if len(sent) > 10_000:
-                yield _pairs(sent)
-                sent.clear()
         yield _pairs(sent)
 
-    return (units.repartition("signature", "x", "y").sortWithinPartitions("signature", "x", "y")
+    return (units.repartition("low", "x", "y").sortWithinPartitions("low", "x", "y", "signature")
             .mapInArrow(run, "a long, b long").distinct())
 
 
