@@ -38,6 +38,9 @@ SIMILAR_PERCENT = 80
 FREQUENT_SIGNATURES = 1 << 20
 COUNTED_AT_ONCE = 1 << 22
 BLOCK_NODES = 512
+UNIT_ROWS = 1 << 14
+SENT_AT_ONCE = 1 << 17
+UNIT = ["low", "blocks", "part", "x", "y"]
 _SIGNATURE_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -243,10 +246,11 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent:
     """Pairs of nodes that share a signature, lie in different components and were never compared.
 
     Large signatures are cut into blocks of nodes, and each pair of blocks is
-    one unit of work, so no task holds more than two blocks at a time.  All
-    signatures that touch one component use the same blocks, and their units
-    for a pair of blocks meet in one task; a pair that shares many signatures
-    is therefore found once.  Only pairs that the sketches cannot rule out are
+    compared on its own, so no task holds more than two blocks at a time.
+    Signatures of one component that have as many blocks meet in one unit of
+    work, where a pair that shares several of them is found once; a component
+    with more than UNIT_ROWS rows for a pair of blocks is spread over several
+    units by signature.  Only pairs that the sketches cannot rule out are
     returned.
     """
     placed = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -254,27 +258,29 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent:
         F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("nodes"),
     ).where((F.col("low") < F.col("high")) & (F.col("nodes") > 2)).select(
         "signature", "low", "nodes"), "open-signatures")
-    blocks = open_.groupBy("low").agg(F.ceil(F.max("nodes") / BLOCK_NODES).cast("int").alias("blocks"))
+    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("nodes") / BLOCK_NODES, F.lit(1.0))))).cast("int")
+    open_ = open_.withColumn("blocks", blocks)
+    parts = open_.groupBy("low", "blocks").agg(
+        F.ceil(2 * F.sum("nodes") / F.col("blocks") / UNIT_ROWS).alias("parts"))
+    open_ = open_.join(parts, ["low", "blocks"]).select(
+        "signature", "low", "blocks", F.pmod(F.xxhash64("signature"), "parts").alias("part"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    units = (placed.join(open_.join(blocks, "low"), "signature").withColumn("block", block)
+    units = (placed.join(open_, "signature").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("low", "signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+             .select(*UNIT[:3], "signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
                      "block", "node", "rep", "label")
              .join(nodes.select("node", "size", "sketch"), "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[tuple[int, int]] = set()
-        last = None
-        for unit in sorted_runs(batches, ["low", "x", "y", "signature"]):
-            place = tuple(unit.column(n)[0].as_py() for n in ("low", "x", "y"))
-            if place != last and len(sent) > 10_000:
+        for unit in sorted_runs(batches, [*UNIT, "signature"]):
+            if len(sent) > SENT_AT_ONCE:
                 yield _pairs(sent)
                 sent.clear()
-            last = place
             node, label, size, where = (unit.column(n).to_numpy() for n in ("node", "label", "size", "block"))
             sketches, rep = unit.column("sketch").to_pylist(), unit.column("rep")[0].as_py()
             sketch = np.stack([_folded(k, min(map(len, sketches))) for k in sketches])
-            _, x, y = place
+            x, y = unit.column("x")[0].as_py(), unit.column("y")[0].as_py()
             for i in np.flatnonzero((where == x) & (node != rep)).tolist():
                 ask = np.flatnonzero((where == y) & (label != label[i]) & (node != rep)
                                      & ((node > node[i]) if x == y else True))
@@ -283,7 +289,7 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent:
                     sent.update((min(node[i], n), max(node[i], n)) for n in node[near])
         yield _pairs(sent)
 
-    return (units.repartition("low", "x", "y").sortWithinPartitions("low", "x", "y", "signature")
+    return (units.repartition(*UNIT).sortWithinPartitions(*UNIT, "signature")
             .mapInArrow(run, "a long, b long").distinct())
 
 

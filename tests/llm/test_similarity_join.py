@@ -6,6 +6,8 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
+from chanlake.llm import similarity_join
 from chanlake.llm.similarity_join import similar_documents
 from chanlake.llm.words import shingle_sets
 
@@ -48,7 +50,10 @@ def test_components_equal_brute_force(spark):
     assert result(spark, rows) == brute_force(rows)
 
 
-def test_families_that_share_a_long_passage_stay_apart_and_chains_join(spark):
+@pytest.mark.parametrize("block_nodes, unit_rows", [(similarity_join.BLOCK_NODES, similarity_join.UNIT_ROWS), (3, 5)])
+def test_families_that_share_a_long_passage_stay_apart_and_chains_join(spark, monkeypatch, block_nodes, unit_rows):
+    monkeypatch.setattr(similarity_join, "BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(similarity_join, "UNIT_ROWS", unit_rows)
     rng = random.Random(5)
     passage = [f"p{i}" for i in range(60)]
     rows = []
