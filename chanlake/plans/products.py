@@ -248,3 +248,48 @@ def approx_daily_distinct_products(spark: SparkSession, data_dir: str, rsd: floa
     out = days.join(msgs, "day", "left").join(prods, "day", "left")
     return out.select("day", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"),
                       F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products"))
+
+
+def where_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current price list: per product the channels that still offer it, cheapest first.
+
+    A channel's current price is that of its latest priced line.  Channels
+    whose latest stock status is out of stock are left out; those that never
+    gave a status stay.  Equal prices share a rank.
+    """
+    s = _with_status(spark, data_dir).withColumn("price", line_price(F.col("line")).cast("decimal(18,2)"))
+    at = F.struct("message_date", "message_id", "line_no")
+    offers = s.groupBy("product", "channel_name").agg(
+        F.max_by(F.struct("price", "message_date"), F.when(F.col("price").isNotNull(), at)).alias("current"),
+        F.max_by("status", F.when(F.col("status").isNotNull(), at)).alias("latest_status"))
+    offers = offers.where(F.col("current").isNotNull() & ~F.col("latest_status").eqNullSafe("out_of_stock"))
+    rank = F.rank().over(Window.partitionBy("product").orderBy("current.price")).cast("int")
+    return offers.select("product", "channel_name", rank.alias("rank"), F.col("current.price").alias("price"),
+                         F.col("current.message_date").alias("price_date"), "latest_status")
+
+
+def medicine_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly price index over all products and channels: 100 in the first week, then chained.
+
+    Each step is the geometric mean of the price changes of those
+    (product, channel) series that have a price in both weeks, so a changed
+    assortment does not move the index.  Weeks without such a series keep it.
+    """
+    week = F.col("week_start")
+    p = _priced(spark, data_dir).where(F.col("price") > 0).withColumn("week_start", week_start(F.col("message_date")))
+    series = p.groupBy("product", "channel_name", "week_start").agg(F.avg(F.col("price").cast("double")).alias("price"))
+    before = Window.partitionBy("product", "channel_name").orderBy("week_start")
+    change = F.when(F.lag("week_start").over(before) == F.date_sub(week, 7),
+                    F.ln("price") - F.ln(F.lag("price").over(before)))
+    weeks = series.withColumn("change", change).groupBy("week_start").agg(
+        F.count("change").alias("n"), F.coalesce(F.avg("change"), F.lit(0.0)).alias("step"))
+    # from here on there is one row per calendar week
+    by_week = Window.orderBy("week_start")
+    until = F.coalesce(F.date_sub(F.lead("week_start").over(by_week), 7), week)
+    filled = weeks.withColumn("until", until).select(
+        "n", "step", week.alias("priced_week"),
+        F.explode(F.sequence(week, F.col("until"), F.expr("INTERVAL 7 DAY"))).alias("week_start"))
+    priced = week == F.col("priced_week")
+    total = F.sum(F.when(priced, F.col("step")).otherwise(0.0)).over(by_week)
+    return filled.select("week_start", F.when(priced, F.col("n")).otherwise(0).cast("bigint").alias("n_series"),
+                         (100 * F.exp(total)).alias("price_index"))
