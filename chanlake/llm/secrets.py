@@ -2,8 +2,8 @@
 
 Every text starts a worklist.  Each layer on it is scanned for secrets, and
 each part that can be decoded becomes a layer of its own, until none is left.
-A decoded text that was seen before in the same document is not opened again,
-so encodings that lead back to themselves end.  Every character of a layer
+A decoded text that was seen before at the same place is not opened again, so
+encodings that lead back to themselves end.  Every character of a layer
 knows which characters of the document it came from, so a secret is reported
 where it stands in the document, however deep it was found.
 """
@@ -14,6 +14,7 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -128,19 +129,22 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     A hidden secret that overlaps one of the same kind already found is the same one.
     """
     base = scan(text)
-    found, seen = list(base), {text}
+    found = {kind: [s for s in base if s[0] == kind] for kind in KINDS}  # by start, none overlapping
+    seen = {(text, 0, len(text))}
     work: list[Layer] = list(_layers(text))
     while work:
         inner, starts, ends = work.pop()
-        if inner in seen:
+        layer = inner, starts[0], ends[-1]
+        if layer in seen:
             continue
-        seen.add(inner)
+        seen.add(layer)
         for kind, a, b in scan(inner):
             span = (kind, starts[a], ends[b - 1])
-            if apart(span, [s for s in found if s[0] == kind]):
-                found.append(span)
+            at = bisect(found[kind], span)
+            if apart(span, found[kind][max(0, at - 1):at + 1]):
+                found[kind].insert(at, span)
         work += [(t, [starts[i] for i in s], [ends[i - 1] for i in e]) for t, s, e in _layers(inner)]
-    return base, sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    return base, sorted(sum(found.values(), []), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def secrets_in(docs: DataFrame) -> DataFrame:
