@@ -3,7 +3,8 @@
 Every text starts a worklist.  Each layer on it is scanned for secrets, and
 each part that can be decoded becomes a layer of its own, until none is left.
 A decoded text that was seen before at the same place is not opened again, so
-encodings that lead back to themselves end.  Every character of a layer
+encodings that lead back to themselves end.  Compressed parts are unpacked and
+scanned piece by piece, so their length does not count towards the memory.  Every character of a layer
 knows which characters of the document it came from, so a secret is reported
 where it stands in the document, however deep it was found.
 """
@@ -12,6 +13,8 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from bisect import bisect
@@ -24,8 +27,10 @@ from chanlake.llm.spans import Span, apart, digest, joined
 from chanlake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
-# A compressed layer is read up to this many bytes, so that a crafted one cannot fill the memory.
-MOST_UNPACKED_BYTES = 64 << 20
+# Compressed layers are read in pieces of about this size, cut at line ends, which no secret and no encoding crosses.
+PIECE = 1 << 20
+# A longer line is read in pieces of this size, each of which repeats the last PIECE characters of the one before.
+LONGEST_LINE = 64 << 20
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -36,6 +41,8 @@ _URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_RUN = re.compile(r"(?<![^\s\\])[^\s\\]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})\S*")
 _UNICODE_PART = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+_CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 _PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 
@@ -51,7 +58,18 @@ def scan(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-Layer = tuple[str, list[int], list[int]]  # a decoded text, and where each character starts and ends in its source
+class _Everywhere:
+    """One place for every character of a text."""
+
+    def __init__(self, place: int):
+        self.place = place
+
+    def __getitem__(self, index: int) -> int:
+        return self.place
+
+
+Places = list[int] | _Everywhere
+Layer = tuple[str, Places, Places]  # a decoded text, and where each character starts and ends in its source
 
 
 def _replaced(text: str, start: int, end: int, part: re.Pattern, decode) -> Layer:
@@ -85,24 +103,85 @@ def _readable(raw: bytes) -> str | None:
         text = raw.decode()
     except UnicodeDecodeError:
         return None
-    return text if text and not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
-
+    return text if text and not _CONTROL.search(text) else None
+
+
+def _inflated(raw: bytes, depth: int) -> Iterator[bytes]:
+    """The bytes below ``depth`` layers of compression, at most PIECE at a time."""
+    if depth == 0:
+        yield raw
+        return
+    unpack = [zlib.decompressobj(47) for _ in range(depth)]
+    waiting, at = [raw] + [b""] * (depth - 1), 0
+    while at >= 0:
+        piece = unpack[at].decompress(waiting[at], PIECE)
+        waiting[at] = unpack[at].unconsumed_tail
+        if not piece:
+            more = unpack[at].unused_data
+            if len(more) < 2:
+                at -= 1
+            elif more.startswith(_PACKED[0]):  # gzip files may follow each other
+                unpack[at], waiting[at] = zlib.decompressobj(47), more
+            else:
+                return
+        elif at + 1 < depth:
+            at += 1
+            waiting[at] = piece
+        else:
+            yield piece
+
+
+def _packed_layers(raw: bytes) -> int | None:
+    """How many layers of compression lie over the content of ``raw``; None if they lead back to themselves."""
+    depth, seen = 0, {hashlib.sha256(raw).digest()}
+    head = raw[:2]
+    while head.startswith(_PACKED):
+        content, head = hashlib.sha256(), b""
+        try:
+            for piece in _inflated(raw, depth + 1):
+                content.update(piece)
+                head = (head + piece[:2])[:2]
+        except zlib.error:  # a text that only starts like a compressed stream
+            return depth
+        if content.digest() in seen:
+            return None
+        seen.add(content.digest())
+        depth += 1
+    return depth
+
+
+def _unpacked(raw: bytes) -> Iterator[str]:
+    """The text below all compression of ``raw``, in pieces; none if it is not readable."""
+    depth = _packed_layers(raw)
+    if depth is None:
+        return
+
+    def texts() -> Iterator[str]:
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        return map(decoder.decode, _inflated(raw, depth))
 
-def _unpacked(raw: bytes) -> str | None:
     try:
-        return _readable(zlib.decompressobj(47).decompress(raw, MOST_UNPACKED_BYTES))
-    except zlib.error:
-        return None
+        if any(_CONTROL.search(text) for text in texts()):
+            return
+    except UnicodeDecodeError:
+        return
+    rest = ""
+    for text in texts():
+        rest += text
+        if len(rest) >= PIECE and (cut := rest.rfind("\n") + 1):
+            yield rest[:cut]
+            rest = rest[cut:]
+        while len(rest) >= LONGEST_LINE:
+            yield rest[:LONGEST_LINE]
+            # base64 is read in groups of four characters, so the next piece starts with a whole group
+            again = LONGEST_LINE - PIECE
+            rest = rest[again - (again - len(rest[:again].rstrip(_BASE64_CHARS))) % 4:]
+    if rest:
+        yield rest
 
 
 def _layers(text: str) -> Iterator[Layer]:
     """Every part of the text that one of the encodings explains, decoded."""
-    if "%" in text:
-        for m in _URL_RUN.finditer(text):
-            yield _replaced(text, *m.span(), _URL_PART, lambda p: bytes.fromhex(p[0].replace("%", "")).decode(errors="replace"))
-    if "\\" in text:
-        for m in _UNICODE_RUN.finditer(text):
-            yield _replaced(text, *m.span(), _UNICODE_PART, _escaped)
     for m in _BASE64.finditer(text):
         coded = m[0].rstrip("=").translate(str.maketrans("-_", "+/"))
         if len(coded) % 4 == 1:
@@ -112,15 +191,31 @@ def _layers(text: str) -> Iterator[Layer]:
         except binascii.Error:
             continue
         if raw.startswith(_PACKED):
-            inner = _unpacked(raw)
-            if inner:
-                yield inner, [m.start()] * len(inner), [m.end()] * len(inner)
+            for inner in _unpacked(raw):
+                yield inner, _Everywhere(m.start()), _Everywhere(m.end())
         elif inner := _readable(raw):
             at = [0]
             for char in inner:
                 at.append(at[-1] + len(char.encode()))
             yield (inner, [m.start() + a * 4 // 3 for a in at[:-1]],
                    [min(m.end(), m.start() + -(-b * 4 // 3)) for b in at[1:]])
+    if "\\" in text:
+        for m in _UNICODE_RUN.finditer(text):
+            yield _replaced(text, *m.span(), _UNICODE_PART, _escaped)
+    if "%" in text:
+        for m in _URL_RUN.finditer(text):
+            yield _replaced(text, *m.span(), _URL_PART, lambda p: bytes.fromhex(p[0].replace("%", "")).decode(errors="replace"))
+
+
+def _placed(text: str, starts: Places, ends: Places) -> Iterator[Layer]:
+    """The layers of a text that is itself a layer, with their places in the document."""
+    for inner, s, e in _layers(text):
+        if isinstance(starts, _Everywhere):
+            yield inner, starts, ends
+        elif isinstance(s, _Everywhere):
+            yield inner, _Everywhere(starts[s.place]), _Everywhere(ends[e.place - 1])
+        else:
+            yield inner, [starts[i] for i in s], [ends[i - 1] for i in e]
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -130,11 +225,14 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """
     base = scan(text)
     found = {kind: [s for s in base if s[0] == kind] for kind in KINDS}  # by start, none overlapping
-    seen = {(text, 0, len(text))}
-    work: list[Layer] = list(_layers(text))
+    seen = {(hashlib.sha256(text.encode()).digest(), 0, len(text))}
+    work = [_layers(text)]
     while work:
-        inner, starts, ends = work.pop()
-        layer = inner, starts[0], ends[-1]
+        if (new := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        inner, starts, ends = new
+        layer = hashlib.sha256(inner.encode()).digest(), starts[0], ends[-1]
         if layer in seen:
             continue
         seen.add(layer)
@@ -143,7 +241,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             at = bisect(found[kind], span)
             if apart(span, found[kind][max(0, at - 1):at + 1]):
                 found[kind].insert(at, span)
-        work += [(t, [starts[i] for i in s], [ends[i - 1] for i in e]) for t, s, e in _layers(inner)]
+        work.append(_placed(inner, starts, ends))
     return base, sorted(sum(found.values(), []), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
