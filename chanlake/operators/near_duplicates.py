@@ -7,14 +7,18 @@ gets a MinHash signature, computed row by row with built-in higher-order
 functions, and the signature is cut into bands; texts sharing a band land in
 the same bucket.
 
-A bucket never emits all pairs of its members.  It compares them with a few
-representatives, links those whose signatures agree in at least
-``min_similarity`` of their positions, and goes on with new representatives
-for the rest.  Groups are the connected components of those links.
+A bucket first compares its members with a few representatives, links those
+whose signatures agree in at least ``min_similarity`` of their positions, and
+goes on with new representatives for the rest.  Texts of one bucket that these
+links leave in different components are then compared with each other, so a
+text that is similar to a member but to no representative joins its group.
+Groups are the connected components of all links.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,8 @@ BANDS = 15
 ROWS_PER_BAND = 4
 # Representatives per bucket and round.
 REPRESENTATIVES = 4
+# Texts of a bucket that are compared with as many others in one unit of work.
+BLOCK_TEXTS = 2048
 NUM_HASHES = BANDS * ROWS_PER_BAND
 # Texts of one template that differ in product and price agree on about 0.4
 # of their shingles; a repost with one word changed agrees on 0.7 or more.
@@ -73,8 +79,8 @@ def agreement(a: Column, b: Column) -> Column:
     return F.aggregate(same, F.lit(0), lambda acc, x: acc + x) / F.size(a)
 
 
-def bucket_links(buckets: DataFrame, min_similarity: float) -> DataFrame:
-    """Links (a, b) between the texts of each bucket (band, bucket, text_key, sig) that agree well enough.
+def _representative_links(buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) between the texts of each bucket and those of its representatives that they agree with.
 
     Each round compares a bucket's texts with a few representatives.  Texts
     that match none of them go on to the next round with new ones, until every
@@ -97,6 +103,62 @@ def bucket_links(buckets: DataFrame, min_similarity: float) -> DataFrame:
     return found.distinct()
 
 
+def _links_across(buckets: DataFrame, labels: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) that join different components (node, label) whose texts share a bucket.
+
+    The texts of a bucket's largest component are compared with the others
+    only, not among themselves.  Large buckets are cut into blocks, and each
+    pair of blocks is compared on its own.  Of all links between the same
+    components, a pair of blocks returns just enough to join them.
+    """
+    key = ["band", "bucket"]
+    placed = buckets.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
+        "label", F.coalesce("label", "text_key"))
+    open_ = (placed.groupBy(*key, "label").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(key).agg(F.max_by("label", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+             .where((F.col("n") > F.col("most")) & (F.col("n") > 2))
+             .select(*key, "main", F.ceil((F.col("n") - F.col("most")) / BLOCK_TEXTS).alias("askers"),
+                     F.ceil(F.col("n") / BLOCK_TEXTS).alias("others")))
+
+    def unit(asker: Column, other: Column, asks: bool) -> Column:
+        return F.struct(asker.alias("asker"), other.alias("other"), F.lit(asks).alias("asks"))
+
+    place = F.xxhash64("text_key")
+    asking = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1), lambda o: unit(F.pmod(place, "askers"), o, True))
+    asked = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("askers") - 1), lambda a: unit(a, F.pmod(place, "others"), False))
+    units = placed.join(open_, key).select(
+        *key, "text_key", "sig", "label",
+        F.explode(F.when(F.col("label") == F.col("main"), asked).otherwise(F.concat(asking, asked))).alias("u")).select(
+        *key, "u.*", "text_key", "sig", "label")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        sig = np.array(rows.column("sig").to_pylist())
+        group = rows.column("label").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        asks = rows.column("asks").to_numpy()
+        a, b = [], []
+        for i in np.flatnonzero(asks).tolist():
+            ask = np.flatnonzero(~asks & (group != group[i]))
+            for j in ask[(sig[ask] == sig[i]).sum(axis=1) / sig.shape[1] >= min_similarity].tolist():
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    a.append(i)
+                    b.append(j)
+        keys = rows.column("text_key")
+        return pa.table({"a": keys.take(pa.array(a, pa.int64())), "b": keys.take(pa.array(b, pa.int64()))})
+
+    return units.groupBy(*key, "asker", "other").applyInArrow(compare, "a binary, b binary")
+
+
+def bucket_links(buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) between the texts of each bucket (band, bucket, text_key, sig) that agree well enough.
+
+    Two texts of a bucket that agree are always connected, directly or over others.
+    """
+    found = _representative_links(buckets, min_similarity).checkpoint()
+    return found.unionByName(_links_across(buckets, connected_components(found), min_similarity)).distinct()
+
+
 def near_duplicate_groups(messages: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Group messages whose texts are nearly the same.
 

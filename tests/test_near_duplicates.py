@@ -7,6 +7,8 @@ import itertools
 import regex
 from pyspark.sql import functions as F
 
+from chanlake.operators import near_duplicates
+from chanlake.operators.components import connected_components
 from chanlake.operators.near_duplicates import bucket_links, near_duplicate_groups
 
 SCHEMA = "channel_name string, message_id bigint, message_date timestamp_ntz, message_text string"
@@ -96,3 +98,17 @@ def test_two_families_in_one_bucket_are_both_found(spark):
         assert bytes(a)[:2] == bytes(b)[:2]
         groups.setdefault(bytes(a)[:2], set()).update((bytes(a), bytes(b)))
     assert len(groups) == 9 and all(len(g) == 20 for g in groups.values()) and len(links) < 180 * 9
+
+
+def test_a_text_like_a_member_but_no_representative_joins_its_group(spark, monkeypatch):
+    # made-up signatures: in each bucket, neighbours of a chain agree in 48 of 60 places, other texts in fewer than 42
+    chain = [[1] * 4 + [0] * 56]
+    for step in range(1, 5):
+        chain.append([step if (i - 4) // 12 == step - 1 else v for i, v in enumerate(chain[-1])])
+    rows = [(0, c, f"{c:02d}-{i}".encode(), [v + 10 * c if k >= 4 else v for k, v in enumerate(sig)])
+            for c in range(30) for i, sig in enumerate(chain)]
+    buckets = spark.createDataFrame(rows, "band int, bucket bigint, text_key binary, sig array<bigint>")
+    for block, frame in ((2048, buckets), (7, buckets.withColumn("bucket", F.lit(0).cast("bigint")))):
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+        labels = {bytes(r.node): bytes(r.label) for r in connected_components(bucket_links(frame, 0.7)).collect()}
+        assert labels == {key: key[:3] + b"0" for _, _, key, _ in rows}
