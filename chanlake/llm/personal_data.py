@@ -39,8 +39,10 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT_RUN = re.compile(r"[0-9]{2}|[0-9][\x20.-]")
 
+_AT = r"(?:\(at\)|\[at\]|\{at\}| at )"
+_SPELT_AT = re.compile(_AT, re.I)
 _CANDIDATES = {
-    "spelt_email": re.compile(r"(?<![\w.+-])[\w.+-]{2,40} ?(?:\(at\)|\[at\]|\{at\}| at ) ?[\w-]{2,40}(?: ?(?:\(dot\)|\[dot\]|\{dot\}| dot |\.) ?[A-Za-z]{2,12}){1,3}", re.I),
+    "spelt_email": re.compile(rf"(?<![\w.+-])[\w.+-]{{2,40}} ?{_AT} ?" r"[\w-]{2,40}(?: ?(?:\(dot\)|\[dot\]|\{dot\}| dot |\.) ?[A-Za-z]{2,12}){1,3}", re.I),
     "local_phone": re.compile(r"(?<![\w+.,/-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-][0-9]{2,5}){1,4}(?![\w/])"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     "identity": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
@@ -51,6 +53,11 @@ _HINTS = {
     "person": r"ssn|social|security|identity|passport|born",
     "thing": r"order|invoice|version|isbn|item|model|part|ref|page|figure|total|price|code|between|scores?|lines?|meet|look|arrive",
 }
+# Words that stand before "at" when a place, a time or a web site follows, and usual endings of a mail address.
+_PLAIN_WORDS = ("look", "looking", "meet", "met", "arrive", "arrived", "was", "were", "is", "are", "be", "us", "me", "it", "them", "here", "online",
+                "available", "sold", "buy", "shop", "order", "visit", "found", "find", "see", "read", "more", "hosted", "page", "site", "work", "works")
+_PLAIN_AT = re.compile(rf"(?:{'|'.join(_PLAIN_WORDS)}) ?{_AT}", re.I)
+_ENDING = re.compile(r"(?:com|org|net|edu|gov|info|io|eu|[a-z]{2})", re.I)
 _HINT_PATTERNS = [re.compile(p, re.I) for p in _HINTS.values()]
 
 
@@ -90,11 +97,16 @@ def scan(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Everything that might be disguised personal data; spans of different kinds may overlap."""
-    lower = text.lower()
-    kinds = ["spelt_email"] if re.search(r"\bat\b", lower) and re.search(r"\bdot\b|[(\[{]at[)\]}]", lower) else []
+    kinds = ["spelt_email"] if _SPELT_AT.search(text) else []
     if _DIGIT_RUN.search(text):
         kinds += ADDED_KINDS[1:]
-    return [(kind, *m.span()) for kind in kinds for m in _CANDIDATES[kind].finditer(text)]
+    found = [(kind, *m.span()) for kind in kinds for m in _CANDIDATES[kind].finditer(text)]
+    for kind, start, end in found[:]:
+        # an address may end its sentence, so the part before the full stop is a candidate too
+        stop = text.find(". ", start, end) if kind == "spelt_email" else -1
+        if stop >= 0 and _CANDIDATES[kind].fullmatch(text, start, stop):
+            found.append((kind, start, stop))
+    return found
 
 
 def describe(text: str, span: Span) -> list[float]:
@@ -108,7 +120,8 @@ def describe(text: str, span: Span) -> list[float]:
     return [*(float(kind == k) for k in ADDED_KINDS), len(part), len(digits), len(groups), max(groups, default=0),
             min(groups, default=0), float(digits.startswith("0")), float(part.startswith("(")), float("." in part),
             float("-" in part), float("/" in part), float(" " in part), float(bool(re.search(r"[(\[{]at", part, re.I))),
-            float(bool(re.search(r"dot", part, re.I))), float(checks), years, *(float(bool(p.search(before))) for p in _HINT_PATTERNS)]
+            float(bool(re.search(r"dot", part, re.I))), float(checks), years, *(float(bool(p.search(before))) for p in _HINT_PATTERNS),
+            float(". " in part), float(bool(_PLAIN_AT.match(part))), float(bool(_ENDING.fullmatch(re.split(r"[^A-Za-z]", part)[-1])))]
 
 
 def _number(rng: random.Random, form: str) -> str:
@@ -129,9 +142,15 @@ def examples(rows: int = EXAMPLES, seed: int = 23) -> tuple[np.ndarray, np.ndarr
     while len(y) < rows:
         real, choice = rng.random() < 0.5, rng.random()
         if choice < 0.25:
-            at, dot = rng.choice([(" (at) ", " (dot) "), ("[at]", "[dot]"), (" at ", " dot ")])
-            text = (f"{rng.choice(names)}{at}{rng.choice(sites)}{dot}{rng.choice(['com', 'org', 'de'])}" if real else
-                    f"{rng.choice(['look', 'meet', 'arrive', 'was'])} at {rng.choice(['the', 'noon', 'home'])}. {rng.choice(['Then', 'It', 'We'])}")
+            at, dot = rng.choice([(" (at) ", " (dot) "), ("[at]", "[dot]"), (" at ", " dot "), (" at ", "."), (" (at) ", ".")])
+            site = f"{rng.choice(sites)}{dot}{rng.choice(['com', 'org', 'de'])}"
+            if real:
+                text = f"{rng.choice(names)}{at}{site}"
+            elif rng.random() < 0.3:
+                text = f"{rng.choice(_PLAIN_WORDS)} at {site}"
+            else:
+                text = (f"{rng.choice([*_PLAIN_WORDS, *['station', 'dinner', 'children', 'people'] * 8])} at {rng.choice(['noon', 'home', 'school', 'sea'])}. "
+                        f"{rng.choice(['Then', 'It', 'We', 'In', 'The', 'Everyone'])}")
         elif choice < 0.65:
             text = _number(rng, rng.choice(["0## ### ####", "(0##) ###-####", "###-###-####", "0#### ######".replace("######", "### ###"), "0#.##.##.##.##"]) if real else
                            rng.choice(["20##-0#-1#", "1#.0#.20##", "### ###", "#### ####", "##.##", "## ## ##", "##### #####", "19##-20##", "##-##"]))
@@ -140,13 +159,15 @@ def examples(rows: int = EXAMPLES, seed: int = 23) -> tuple[np.ndarray, np.ndarr
         else:
             text = _number(rng, "###-##-####")
         kind_hint = "contact" if choice < 0.65 else "money" if choice < 0.85 else "person"
-        hints = _HINTS[kind_hint if real else "thing"].split("|")
+        hints = _HINTS[kind_hint if real or choice < 0.05 else "thing"].split("|")
         hinted = rng.random() < (1.0 if 0.85 <= choice else 0.6)
         word = re.sub(r"\\b|\?", "", rng.choice(hints)) if hinted else rng.choice(["and", "der", "la", "with"])
         line = f"some {word}: {text} more" if rng.random() < 0.5 else f"some {word} {text} more"
+        if choice < 0.25 and rng.random() < 0.3:
+            line = line.replace(f"{text} more", f"{text}. More")
         for span in candidates(line):
             x.append(describe(line, span))
-            y.append(float(real))
+            y.append(float(real and (span[0] != "spelt_email" or line[span[1]:span[2]] == text)))
     return np.array(x), np.array(y)
 
 
