@@ -1,21 +1,16 @@
 """Incremental maintenance of the date-partitioned message fact.
 
-Plain Parquet has no MERGE, so a refresh rewrites only the ``date_key``
-partitions it touches: new rows are appended when no key already exists;
-otherwise the affected partitions (those the delta lands in and those its
-replaced rows leave) are rebuilt from target and delta, staged in a fresh
-folder, and swapped in with a dynamic partition overwrite.  Partitions left
-empty are removed.  The partition values that cross to the driver are day
-keys, bounded by the calendar, never table rows.
+A refresh rewrites only the ``date_key`` parts it touches: those that new rows
+land in and those that replaced rows leave.  They are published together as the
+next version of the table, so a refresh that fails changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.session import fresh_dir
-from chanlake.sources import store
+from chanlake.sources.versions import VersionedTable
 
 
 def high_water_filter(rows: DataFrame, target: DataFrame, ts: str = "message_date") -> DataFrame:
@@ -39,41 +34,25 @@ def sync_schema(target: DataFrame, model_schema) -> DataFrame:
     return target.select(*cols)
 
 
-def merge_partitioned(spark: SparkSession, target_path: str, delta: DataFrame, key: str = "message_id",
-                      part: str = "date_key") -> str:
-    """Replace or add ``delta`` rows by ``key`` in the table at ``target_path``; returns the table path.
+def merge_by_key(table: VersionedTable, delta: DataFrame, key: str = "message_id", keys: DataFrame | None = None,
+                 version: int | None = None) -> None:
+    """Put ``delta`` in place of the rows of ``table`` that share its keys, or those in ``keys`` where given.
 
     No stale copy of a replaced row survives, including one that moved to
-    another partition.  When the target's columns differ from the delta's the
-    table is rewritten once onto the delta's schema, without backfill.
+    another part.  When the table's columns differ from the delta's, it is
+    rewritten once onto the delta's schema, without backfill.
     """
-    columns = delta.columns
-    target = store.read(spark, target_path)
-    if set(target.dtypes) != set(delta.dtypes):
-        synced = sync_schema(target, delta.schema)
-        store.replace(spark, synced, target_path, partition_by=[part])
-    target = store.read(spark, target_path, columns)
-    delta_keys = delta.select(key).distinct()
-    matched = target.join(delta_keys, key, "left_semi")
-    if matched.isEmpty():
-        with store.spread_folders(spark):
-            store.by_partition(delta, [part]).write.mode("append").partitionBy(part).parquet(target_path)
-        return target_path
-    affected = matched.select(part).union(delta.select(part)).distinct()
-    kept = target.join(affected, part, "left_semi").join(delta_keys, key, "left_anti")
-    # The staged copy only cuts lineage to the partitions about to be replaced,
-    # so it is written unpartitioned: one folder instead of one per day.
-    staged_path = fresh_dir(spark, "fct_messages_staged")
-    store.write(kept.unionByName(delta), staged_path)
-    staged = store.read(spark, staged_path, columns)
-    affected_values = {r[0] for r in affected.collect()}
-    with store.spread_folders(spark):
-        (store.by_partition(staged, [part]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(target_path))
-    present = {r[0] for r in staged.select(part).distinct().collect()}
-    for value in affected_values - present:
-        store.remove_partition(spark, target_path, part, value)
-    return target_path
+    keys = (delta if keys is None else keys).select(key).distinct()
+    current = table.read()
+    if set(current.dtypes) != set(delta.dtypes):
+        table.put(sync_schema(current, delta.schema).join(keys, key, "left_anti").unionByName(delta), version=version)
+        return
+    replaced = table.parts_of(current.join(keys, key, "left_semi"))
+    if not replaced:
+        table.put(delta, set(), version)
+        return
+    affected = replaced | table.parts_of(delta)
+    table.put(table.read(affected).join(keys, key, "left_anti").unionByName(delta), affected, version)
 
 
 def changed_rows(model: DataFrame, target: DataFrame, key: str = "message_id", json_cols: tuple = ()) -> DataFrame:

@@ -14,16 +14,25 @@ from chanlake.plans.warehouse import existing_raw
 from chanlake.session import fresh_dir
 from chanlake.sources import lake, store
 from chanlake.sources.tables import read_table
+from chanlake.sources.versions import VersionedTable, hash_buckets
 
 RAW_COLUMNS = ["id", "channel_name", "message", "scraped_at"]
 RAW_BY_CHANNEL_COLUMNS = ["channel_name", "id", "message", "scraped_at"]
 
 
-def _starting_raw(spark: SparkSession, data_dir: str, raw_dir: str) -> DataFrame:
-    """The raw table that earlier loads left in ``raw_dir``, or ``raw_messages`` when there was none."""
-    store.create_if_absent(spark, raw_dir, upsert.RAW_SCHEMA)
-    found = store.read(spark, raw_dir)
-    return existing_raw(spark, data_dir) if found.isEmpty() else found
+def _starting_raw(spark: SparkSession, data_dir: str, raw_dir: str) -> tuple[VersionedTable, DataFrame]:
+    """The raw table at ``raw_dir`` with the rows that earlier loads left there, or those of ``raw_messages`` if it is new."""
+    table = VersionedTable(spark, raw_dir)
+    if table.version >= 0:
+        return table, table.read()
+    rows = existing_raw(spark, data_dir)
+    return VersionedTable(spark, raw_dir, hash_buckets("id", rows.count())), rows
+
+
+def load_new_lines(table: VersionedTable, accepted: DataFrame, load_time: Column | None = None, version: int | None = None) -> None:
+    """Upsert accepted lines, which are few beside the table, by rewriting only the buckets of their ids."""
+    touched = table.parts_of(accepted)
+    table.put(upsert.upsert_by_id(table.read(touched), accepted, load_time), touched, version)
 
 
 def load_lake_to_raw(spark: SparkSession, data_dir: str, load_time: Column | None = None,
@@ -35,23 +44,23 @@ def load_lake_to_raw(spark: SparkSession, data_dir: str, load_time: Column | Non
     """
     raw_dir = raw_dir or fresh_dir(spark, "raw_messages")
     audit_dir = audit_dir or fresh_dir(spark, "load_audit")
-    raw = _starting_raw(spark, data_dir, raw_dir)
+    table, raw = _starting_raw(spark, data_dir, raw_dir)
     lines = read_table(spark, data_dir, "lake_messages")
     store.write(lake.load_audit(lines), audit_dir)
     merged = upsert.upsert_by_id(raw, lake.accepted_lines(lines), load_time)
-    store.replace(spark, merged, raw_dir)
-    return store.read(spark, raw_dir, RAW_COLUMNS)
+    table.put(merged)
+    return table.read().select(*RAW_COLUMNS)
 
 
 def load_lake_to_raw_by_channel(spark: SparkSession, data_dir: str, load_time: Column | None = None,
                                 raw_dir: str | None = None) -> DataFrame:
     """The same load keyed by ``(channel_name, id)``, so colliding ids all survive."""
     raw_dir = raw_dir or fresh_dir(spark, "raw_messages_by_channel")
-    raw = _starting_raw(spark, data_dir, raw_dir)
+    table, raw = _starting_raw(spark, data_dir, raw_dir)
     lines = read_table(spark, data_dir, "lake_messages")
     merged = upsert.upsert_by_channel(raw, lake.accepted_lines(lines), load_time)
-    store.replace(spark, merged, raw_dir)
-    return store.read(spark, raw_dir, RAW_BY_CHANNEL_COLUMNS)
+    table.put(merged)
+    return table.read().select(*RAW_BY_CHANNEL_COLUMNS)
 
 
 def raw_by_channel(spark: SparkSession, data_dir: str, load_time: Column | None = None) -> DataFrame:
@@ -69,9 +78,9 @@ def load_lake_files_to_raw(spark: SparkSession, data_dir: str, load_time: Column
     lower-case '.json' are read; files are applied in path order.
     """
     raw_dir = raw_dir or fresh_dir(spark, "raw_messages_from_files")
-    raw = _starting_raw(spark, data_dir, raw_dir)
+    table, raw = _starting_raw(spark, data_dir, raw_dir)
     rows = lake.explode_array_files(read_table(spark, data_dir, "lake_files"))
     accepted = rows.where(~F.col("file_bad"))
     merged = upsert.upsert_files_by_id(raw, accepted, load_time)
-    store.replace(spark, merged, raw_dir)
-    return store.read(spark, raw_dir, RAW_COLUMNS)
+    table.put(merged)
+    return table.read().select(*RAW_COLUMNS)

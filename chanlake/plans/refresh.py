@@ -24,6 +24,7 @@ from chanlake.plans.loads import RAW_COLUMNS
 from chanlake.operators import upsert
 from chanlake.sources import lake
 from chanlake.sources.tables import read_table
+from chanlake.sources.versions import VersionedTable
 
 
 @dataclass
@@ -44,9 +45,14 @@ def publish_dimensions(spark: SparkSession, m: Model, root: str) -> Published:
 
 
 def publish_fact(spark: SparkSession, m: Model, path: str) -> DataFrame:
-    """Write the fact partitioned by date_key, replacing any earlier fact, and read it back."""
-    store.write(m.fact, path, partition_by=["date_key"])
-    return store.read(spark, path, marts.FACT_COLUMNS)
+    """Publish the fact in parts by date_key, in place of any earlier fact, and read it back."""
+    VersionedTable(spark, path, "date_key").put(m.fact)
+    return read_fact(spark, path)
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the fact at ``path``."""
+    return VersionedTable(spark, path).read().select(*marts.FACT_COLUMNS)
 
 
 def build_staging(spark: SparkSession, data_dir: str, load_time: Column | None = None) -> DataFrame:
@@ -107,36 +113,35 @@ def refresh_fact(spark: SparkSession, m: Model, target_path: str, root: str, lat
     model.  Returns the fact's path.
     """
     publish_dimensions(spark, m, root)
-    target = store.read(spark, target_path, marts.FACT_COLUMNS)
-    new = m.fact
+    table = VersionedTable(spark, target_path)
+    target, new = table.read(), m.fact
     if target.isEmpty():
-        delta = new
-    elif late == "drop":
+        table.put(new)
+        return target_path
+    if late == "drop":
         delta = I.high_water_filter(new, target)
     elif late == "merge":
         delta = I.changed_rows(new, target, json_cols=("raw_message_json",)).drop("_change")
     else:
         raise ValueError(f"late must be 'drop' or 'merge', not {late!r}")
-    staged = fresh_dir(spark, "fct_delta")
-    store.write(delta, staged)
-    delta = store.read(spark, staged, marts.FACT_COLUMNS)
-    if delta.isEmpty():
-        return target_path
-    return I.merge_partitioned(spark, target_path, delta)
+    delta = store.written(spark, delta, "fct_delta")
+    if not delta.isEmpty():
+        I.merge_by_key(table, delta)
+    return target_path
 
 
 def refresh_fact_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the existing fact with only messages newer than its newest."""
     root = root or fresh_dir(spark, "warehouse")
     path = refresh_fact(spark, _loaded_model(spark, data_dir, root), _target(spark, data_dir, root), root, "drop")
-    return store.read(spark, path, marts.FACT_COLUMNS)
+    return read_fact(spark, path)
 
 
 def refresh_fact_merge_late(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the existing fact with every new or changed message, late ones included."""
     root = root or fresh_dir(spark, "warehouse")
     path = refresh_fact(spark, _loaded_model(spark, data_dir, root), _target(spark, data_dir, root), root, "merge")
-    return store.read(spark, path, marts.FACT_COLUMNS)
+    return read_fact(spark, path)
 
 
 def late_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +167,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, load_time: Column | No
     m = _loaded_model(spark, data_dir, root, load_time)
     publish_view(m.staging)
     path = refresh_fact(spark, m, target_path, root, "drop")
-    fact = store.read(spark, path, marts.FACT_COLUMNS)
+    fact = read_fact(spark, path)
     checked = Model(m.raw, m.staging, store.read(spark, f"{root}/dim_channels"),
                     store.read(spark, f"{root}/dim_dates"), fact.withColumn("channel_name", F.lit(None)))
     store.write(quality.check_report_of(checked), f"{root}/check_report")

@@ -74,20 +74,9 @@ def read(spark: SparkSession, path: str, columns: list[str] | None = None) -> Da
     return df.select(*columns) if columns else df
 
 
-def remove_partition(spark: SparkSession, table_path: str, column: str, value) -> None:
-    """Delete one ``column=value`` partition folder of a table this job wrote."""
-    fs, p = _fs_path(spark, f"{table_path.rstrip('/')}/{column}={value}")
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder below the shared root and read back, so later steps do not compute it again."""
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
-
-def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df``, which may read from ``path``, over the table at ``path``."""
-    write(written(spark, df, "replacement"), path, partition_by)
