@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from chanlake.functions import payload as P
 from chanlake.operators import upsert
+from chanlake.plans.loads import load_new_lines
 from chanlake.plans.warehouse import existing_raw
 from chanlake.session import fresh_dir, prepare
 from chanlake.sources import lake
-from chanlake.sources.tables import read_table
+from chanlake.sources.store import written
+from chanlake.sources.versions import VersionedTable, hash_buckets
 from chanlake.streaming.epochs import EpochTable, file_stream, run_available
 
 LAKE_SCHEMA = ("scrape_date date, channel_name string, landed_at timestamp_ntz, pos int, payload string")
-RAW_SCHEMA = upsert.RAW_SCHEMA
+CHANGE_SCHEMA = f"{upsert.RAW_SCHEMA}, seq long"
 
 
 def lake_source(data_dir: str) -> str:
@@ -28,48 +30,47 @@ def lake_source(data_dir: str) -> str:
 
 
 class RawStream:
-    """Folders of one streaming raw load: versions, change feed and checkpoint."""
+    """Folders of one streaming raw load: the raw table, its change log and the checkpoint."""
 
-    def __init__(self, spark: SparkSession, work: str):
+    def __init__(self, spark: SparkSession, data_dir: str, work: str):
         self.work = work.rstrip("/")
-        self.versions = EpochTable(spark, f"{self.work}/raw", keep=2)
+        self.raw = VersionedTable(spark, f"{self.work}/raw")
+        if self.raw.version < 0:
+            initial = existing_raw(spark, data_dir)
+            self.raw = VersionedTable(spark, f"{self.work}/raw", hash_buckets("id", initial.count()))
+            self.raw.put(initial)
         self.changes = EpochTable(spark, f"{self.work}/raw_changes")
         self.checkpoint = f"{self.work}/checkpoints/lake_to_raw"
 
 
 def stream_lake_to_raw_into(spark: SparkSession, data_dir: str, work: str, source: str | None = None,
                             max_files: int | None = None) -> RawStream:
-    """Run (or resume) the streaming raw load into ``work`` until the source is drained."""
+    """Run (or resume) the streaming raw load into ``work`` until the source is drained.
+
+    Arrival n publishes version n + 1 of the raw table, so a repeated arrival
+    finds its work done.  The rows it touched go to the change log, numbered n.
+    """
     prepare(spark)
-    rs = RawStream(spark, work)
-    initial = existing_raw(spark, data_dir)
+    rs = RawStream(spark, data_dir, work)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prev_epoch = rs.versions.latest_before(epoch)
-        prev = initial if prev_epoch is None else rs.versions.read(prev_epoch)
-        accepted = lake.accepted_lines(batch)
-        merged = upsert.upsert_by_id(prev, accepted, F.localtimestamp())
-        rs.versions.write(merged, epoch)
-        current = rs.versions.read(epoch)
-        touched = accepted.select("id").distinct()
-        rs.changes.write(current.join(touched, "id", "left_semi"), epoch)
+        accepted = written(spark, lake.accepted_lines(batch).drop("v"), "arrival")
+        if rs.raw.version <= epoch:
+            load_new_lines(rs.raw, accepted, F.localtimestamp(), epoch + 1)
+        current = rs.raw.read(rs.raw.parts_of(accepted))
+        changed = current.join(accepted.select("id").distinct(), "id", "left_semi")
+        rs.changes.write(changed.withColumn("seq", F.lit(epoch).cast("long")), epoch)
 
     stream = file_stream(spark, source or lake_source(data_dir), LAKE_SCHEMA, max_files)
     run_available(stream, handle, rs.checkpoint)
     return rs
 
 
-def final_raw(spark: SparkSession, data_dir: str, rs: RawStream) -> DataFrame:
-    last = rs.versions.latest_before()
-    r = existing_raw(spark, data_dir) if last is None else rs.versions.read(last)
-    return r.select("id", "channel_name", "message", "scraped_at")
-
-
 def stream_lake_to_raw(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Load lake lines into the raw table as they arrive; a restart resumes from the checkpoint."""
     work = work or fresh_dir(spark, "stream_lake_to_raw")
     rs = stream_lake_to_raw_into(spark, data_dir, work)
-    return final_raw(spark, data_dir, rs)
+    return rs.raw.read().select("id", "channel_name", "message", "scraped_at")
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str, work: str | None = None,

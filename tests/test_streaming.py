@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from chanlake.operators import upsert
+from chanlake.plans.refresh import refresh_fact_merge_late
 from chanlake.plans.warehouse import existing_raw
 from chanlake.sources import lake
 from chanlake.sources.tables import read_table
-from chanlake.streaming.ingest import final_raw, stream_daily_volume, stream_lake_to_raw_into
+from chanlake.streaming.ingest import stream_daily_volume, stream_lake_to_raw_into
+from chanlake.streaming.marts import stream_fact_refresh, stream_product_mentions, stream_top_products
+from tests.helpers import msg, table, write_tables
 
 
 def _canon(df):
@@ -39,11 +44,11 @@ def test_resumed_stream_equals_batch_load(spark, data_root, workdir):
     for f in (staged / "b").glob("*.parquet"):
         shutil.copy(f, src / f"b-{f.name}")
     rs = stream_lake_to_raw_into(spark, data, work, source=str(src))
-    streamed = final_raw(spark, data, rs)
+    streamed = rs.raw.read()
     batch = upsert.upsert_by_id(existing_raw(spark, data), lake.accepted_lines(lines))
     assert _canon(streamed) == _canon(batch)
     again = stream_lake_to_raw_into(spark, data, work, source=str(src))
-    assert _canon(final_raw(spark, data, again)) == _canon(batch)
+    assert _canon(again.raw.read()) == _canon(batch)
 
 
 def test_stream_daily_volume_matches_batch_count(spark, data_root, workdir):
@@ -56,3 +61,56 @@ def test_stream_daily_volume_matches_batch_count(spark, data_root, workdir):
     want = {r.day: (r.n, r.l) for r in a.groupBy("day").agg(
         F.count_distinct("channel_name", "id").alias("n"), F.count(F.lit(1)).alias("l")).collect()}
     assert got == want
+
+
+# Made-up messages for two arrivals: the second edits, empties and re-dates some of the first.
+T1, T2 = dt.datetime(2024, 9, 2, 8), dt.datetime(2024, 9, 5, 8)
+
+
+def made_up_line(landed, pos, i, text, day=1, **fields):
+    return landed.date(), "a", landed, pos, msg(id=i, channel_name="a", date=f"2024-08-0{day}T10:00:00+00:00", message=text, **fields)
+
+
+ARRIVALS = [
+    [made_up_line(T1, 0, 1, "panadol 50 birr"), made_up_line(T1, 1, 2, "plain"), made_up_line(T1, 2, 3, "panadol"), made_up_line(T1, 3, 8, "soon emptied")],
+    [made_up_line(T2, 0, 1, "amoxil"), made_up_line(T2, 1, 3, "panadol", 5), made_up_line(T2, 2, 4, "panadol"), made_up_line(T2, 3, 8, None),
+     made_up_line(T2, 4, 9, None)],
+]
+TABLES = {"raw_messages": [(7, "b", msg(id=7, date="2024-07-01T10:00:00+00:00", message="old"), T1),
+                           (9, "b", msg(id=9, date="2024-07-02T10:00:00+00:00", message="emptied later"), T1)],
+          "product_lexicon": [("panadol", "Panadol"), ("amoxil", "Amoxicillin")]}
+
+
+def arrive(spark, workdir, number):
+    """Put the lines of one arrival where the streams look for files."""
+    source = workdir / "arrivals"
+    source.mkdir(exist_ok=True)
+    folder = workdir / f"arrival-{number}"
+    table(spark, "lake_messages", ARRIVALS[number]).coalesce(1).write.parquet(str(folder))
+    for f in folder.glob("*.parquet"):
+        shutil.copy(f, source / f"{number}-{f.name}")
+    return str(source)
+
+
+@pytest.mark.parametrize("stop_between", ["raw load and refresh", "arrivals"])
+def test_two_arrivals_equal_one_batch(spark, workdir, stop_between):
+    data = write_tables(spark, workdir / "data", {**TABLES, "lake_messages": ARRIVALS[0] + ARRIVALS[1]})
+    works = {job: str(workdir / job.__name__) for job in (stream_fact_refresh, stream_product_mentions, stream_top_products)}
+    source = arrive(spark, workdir, 0)
+    for job, work in works.items():
+        if stop_between == "arrivals":
+            job(spark, data, work=work, source=source)
+        else:
+            stream_lake_to_raw_into(spark, data, work, source)
+    arrive(spark, workdir, 1)
+    fact, mentions, top = (job(spark, data, work=work, source=source) for job, work in works.items())
+
+    def plain(df):
+        return sorted(map(str, df.withColumn("raw_message_json", F.to_json("raw_message_json")).collect()))
+
+    assert plain(fact) == plain(refresh_fact_merge_late(spark, data))
+    assert {r.message_id: r.message_text for r in fact.collect()} == {1: "amoxil", 2: "plain", 3: "panadol", 4: "panadol", 7: "old", 9: "emptied later"}
+    assert sorted((r.message_id, r.product) for r in mentions.collect()) == [(1, "Amoxicillin"), (3, "Panadol"), (4, "Panadol")]
+    assert sorted(map(tuple, top.collect())) == [(1, "Panadol", 2), (2, "Amoxicillin", 1)]
+    again = stream_fact_refresh(spark, data, work=works[stream_fact_refresh], source=source)
+    assert plain(again) == plain(fact)
