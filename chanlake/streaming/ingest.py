@@ -19,6 +19,7 @@ from chanlake.sources import lake
 from chanlake.sources.store import written
 from chanlake.sources.versions import VersionedTable, hash_buckets
 from chanlake.streaming.epochs import EpochTable, file_stream, run_available
+from chanlake.streaming.tallies import AcceptedMessages
 
 LAKE_SCHEMA = ("scrape_date date, channel_name string, landed_at timestamp_ntz, pos int, payload string")
 CHANGE_SCHEMA = f"{upsert.RAW_SCHEMA}, seq long"
@@ -75,33 +76,17 @@ def stream_lake_to_raw(spark: SparkSession, data_dir: str, work: str | None = No
 
 def stream_daily_volume(spark: SparkSession, data_dir: str, work: str | None = None,
                         source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A live count of distinct messages and lines per posting day as lake lines arrive.
-
-    Each batch stores the (day, channel, id) keys not seen in earlier batches
-    and its line counts per day; the tally is the sum over batches.
-    """
+    """A live count of distinct messages and lines per posting day as lake lines arrive."""
     prepare(spark)
     work = (work or fresh_dir(spark, "stream_daily_volume")).rstrip("/")
-    keys = EpochTable(spark, f"{work}/keys")
-    counts = EpochTable(spark, f"{work}/lines")
-    key_schema = "day date, channel_name string, id bigint"
+    counts = AcceptedMessages(spark, work, ["day", "channel_name", "id"], "day")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        a = lake.accepted_lines(batch).withColumn("day", F.to_date(P.message_date_or_null(F.col("v"))))
-        a = a.where(F.col("day").isNotNull())
-        seen = keys.read_before(epoch, key_schema)
-        new_keys = a.select("day", "channel_name", "id").distinct().join(
-            seen, ["day", "channel_name", "id"], "left_anti")
-        keys.write(new_keys, epoch)
-        counts.write(a.groupBy("day").agg(F.count(F.lit(1)).alias("n_lines")), epoch)
+        counts.add(lake.parse_lines(batch).withColumn("day", F.to_date(P.message_date_or_null(F.col("v")))), epoch)
 
     run_available(file_stream(spark, source or lake_source(data_dir), LAKE_SCHEMA, max_files), handle,
                   f"{work}/checkpoint")
-    k = keys.read_all(key_schema).groupBy("day").agg(F.count(F.lit(1)).alias("n_messages"))
-    n = counts.read_all("day date, n_lines bigint").groupBy("day").agg(F.sum("n_lines").alias("n_lines"))
-    return n.join(k, "day", "left").select(
-        "day", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"),
-        F.col("n_lines").cast("bigint").alias("n_lines"))
+    return counts.totals()
 
 
 def stream_channel_activity(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -109,23 +94,17 @@ def stream_channel_activity(spark: SparkSession, data_dir: str, work: str | None
     """A live per-channel tally of landed lines, distinct accepted messages and the last landing."""
     prepare(spark)
     work = (work or fresh_dir(spark, "stream_channel_activity")).rstrip("/")
-    keys = EpochTable(spark, f"{work}/keys")
+    counts = AcceptedMessages(spark, work, ["channel_name", "id"], "channel_name")
     lines = EpochTable(spark, f"{work}/lines")
-    key_schema = "channel_name string, id bigint"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        a = lake.accepted_lines(batch)
-        seen = keys.read_before(epoch, key_schema)
-        new_keys = a.select("channel_name", "id").distinct().join(seen, ["channel_name", "id"], "left_anti")
-        keys.write(new_keys, epoch)
+        counts.add(lake.parse_lines(batch), epoch)
         lines.write(batch.groupBy("channel_name").agg(F.count(F.lit(1)).alias("n_lines"),
                                                       F.max("landed_at").alias("last_landed_at")), epoch)
 
     run_available(file_stream(spark, source or lake_source(data_dir), LAKE_SCHEMA, max_files), handle,
                   f"{work}/checkpoint")
-    k = keys.read_all(key_schema).groupBy("channel_name").agg(F.count(F.lit(1)).alias("n_messages"))
     n = lines.read_all("channel_name string, n_lines bigint, last_landed_at timestamp_ntz").groupBy(
         "channel_name").agg(F.sum("n_lines").alias("n_lines"), F.max("last_landed_at").alias("last_landed_at"))
-    return n.join(k, "channel_name", "left").select(
-        "channel_name", F.col("n_lines").cast("bigint").alias("n_lines"),
-        F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"), "last_landed_at")
+    return n.join(counts.totals().drop("n_lines"), "channel_name", "left").select(
+        "channel_name", "n_lines", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"), "last_landed_at")

@@ -14,7 +14,7 @@ from chanlake.plans.refresh import refresh_fact_merge_late
 from chanlake.plans.warehouse import existing_raw
 from chanlake.sources import lake
 from chanlake.sources.tables import read_table
-from chanlake.streaming.ingest import stream_daily_volume, stream_lake_to_raw_into
+from chanlake.streaming.ingest import stream_channel_activity, stream_daily_volume, stream_lake_to_raw_into
 from chanlake.streaming.marts import stream_fact_refresh, stream_product_mentions, stream_top_products
 from tests.helpers import msg, table, write_tables
 
@@ -81,12 +81,12 @@ TABLES = {"raw_messages": [(7, "b", msg(id=7, date="2024-07-01T10:00:00+00:00",
           "product_lexicon": [("panadol", "Panadol"), ("amoxil", "Amoxicillin")]}
 
 
-def arrive(spark, workdir, number):
+def arrive(spark, workdir, number, arrivals=ARRIVALS):
     """Put the lines of one arrival where the streams look for files."""
     source = workdir / "arrivals"
     source.mkdir(exist_ok=True)
     folder = workdir / f"arrival-{number}"
-    table(spark, "lake_messages", ARRIVALS[number]).coalesce(1).write.parquet(str(folder))
+    table(spark, "lake_messages", arrivals[number]).coalesce(1).write.parquet(str(folder))
     for f in folder.glob("*.parquet"):
         shutil.copy(f, source / f"{number}-{f.name}")
     return str(source)
@@ -114,3 +114,20 @@ def test_two_arrivals_equal_one_batch(spark, workdir, stop_between):
     assert sorted(map(tuple, top.collect())) == [(1, "Panadol", 2), (2, "Amoxicillin", 1)]
     again = stream_fact_refresh(spark, data, work=works[stream_fact_refresh], source=source)
     assert plain(again) == plain(fact)
+
+
+def test_a_bad_lake_batch_split_over_arrivals_counts_nowhere(spark, workdir):
+    # The lake batch of T1 turns out bad in the second arrival and gets a good line in the third; that of T2 is good throughout.
+    good, bad = made_up_line(T2, 0, 1, "x"), (T1.date(), "a", T1, 9, "{broken")
+    arrivals = [[made_up_line(T1, 0, 1, "x"), made_up_line(T1, 1, 2, "x", 2), good, good], [bad, made_up_line(T2, 1, 3, "x", 3)],
+                [made_up_line(T1, 2, 5, "x"), made_up_line(T2, 2, 3, "x", 4)]]
+    data = write_tables(spark, workdir / "data", {})
+    for n in range(3):
+        source = arrive(spark, workdir, n, arrivals)
+        days = stream_daily_volume(spark, data, str(workdir / "days"), source)
+        channels = stream_channel_activity(spark, data, str(workdir / "channels"), source)
+        if n == 0:
+            assert sorted((r.day.day, r.n_messages, r.n_lines) for r in days.collect()) == [(1, 1, 3), (2, 1, 1)]
+            assert [tuple(r) for r in channels.collect()] == [("a", 4, 2, T2)]
+    assert sorted((r.day.day, r.n_messages, r.n_lines) for r in days.collect()) == [(1, 1, 2), (3, 1, 1), (4, 1, 1)]
+    assert [tuple(r) for r in channels.collect()] == [("a", 8, 2, T2)]
