@@ -9,10 +9,11 @@ file under ``<root>/<scrape date>/<channel>_<HHMMSS>.json``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.functions import payload as P
+from chanlake.sources import store
 
 BATCH_KEYS = ["scrape_date", "channel_name", "landed_at"]
 
@@ -82,6 +83,41 @@ def load_audit(lines: DataFrame) -> DataFrame:
 ARRAY_FILE_PATTERN = r"^data/raw/telegram_messages/[^/]+/[^/]+\.json$"
 
 
+ARRAY_FILE_GLOB = "/data/raw/telegram_messages/*/*.json"
+# <scrape date>/<channel>_<HHMMSS>.json: the last underscore ends the channel.
+ARRAY_FILE_NAME = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)_([0-9]{2})([0-9]{2})([0-9]{2})\.json$"
+
+
+def read_array_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as (path, content), the path relative to ``root``.
+
+    Content that is not UTF-8 comes with replacement characters.
+    """
+    fs, folder = store._fs_path(spark, root.rstrip("/"))
+    start = len(fs.makeQualified(folder).toString()) + 1
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(F.substr("path", F.lit(start + 1)).alias("path"), F.col("content").cast("string").alias("content"))
+
+
+def unread_array_files(spark: SparkSession, root: str) -> DataFrame:
+    """Array files below ``root`` that Spark's file sources pass over, as (path, content, problem): empty and hidden ones."""
+    fs, folder = store._fs_path(spark, root.rstrip("/"))
+    start = len(fs.makeQualified(folder).toString()) + 1
+    found = []
+    for status in fs.globStatus(folder.suffix(ARRAY_FILE_GLOB)) or []:
+        path, empty = status.getPath(), status.getLen() == 0
+        if empty or path.getName()[0] in "._":
+            found.append((path.toString()[start:], "" if empty else None, "content" if empty else "path"))
+    return spark.createDataFrame(found, "path string, content string, problem string")
+
+
+def landing_of(path: Column) -> tuple[Column, Column, Column]:
+    """The scrape date, channel and landing time that an array file's path tells, NULL where it tells none."""
+    parts = [F.regexp_extract(path, ARRAY_FILE_NAME, i) for i in range(1, 6)]
+    landed_at = F.concat(parts[0], F.lit("T"), F.concat_ws(":", *parts[2:])).try_cast("timestamp_ntz")
+    return parts[0].try_cast("date"), parts[1], landed_at
+
+
 def explode_array_files(files: DataFrame, path_pattern: str = ARRAY_FILE_PATTERN) -> DataFrame:
     """One row per message of the array-layout files that match ``path_pattern``.
 

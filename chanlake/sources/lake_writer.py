@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from chanlake.sources import store
+from chanlake.sources.lake import BATCH_KEYS
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 PARTITION = "scrape_date"
@@ -38,6 +39,17 @@ def write_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
         _writer(placed).mode(mode).partitionBy(*FOLDERS).json(root)
 
 
+def append_new(lines: DataFrame, root: str) -> None:
+    """Append the lines of those lake batches that the lake at ``root`` does not hold yet, so a repeated load adds nothing."""
+    spark = lines.sparkSession
+    if store.exists(spark, root):
+        held = read_lines(spark, root).select(*BATCH_KEYS).distinct()
+        lines = store.written(spark, lines.join(held, BATCH_KEYS, "left_anti"), "new-lines")
+        if lines.isEmpty():
+            return
+    write_lines(lines, root)
+
+
 def read_lines(spark: SparkSession, root: str, payload_type: str = "string") -> DataFrame:
     """Read the lake back with an explicit schema; ``payload_type`` is 'string' or 'variant'."""
     schema = f"channel_name string, landed_at timestamp_ntz, pos int, payload {payload_type}, scrape_date date"

@@ -52,13 +52,6 @@ class EpochTable:
     def read(self, epoch: int) -> DataFrame:
         return self.spark.read.parquet(self.path(epoch))
 
-    def read_before(self, epoch: int, schema: str) -> DataFrame:
-        """Union of every complete version before ``epoch`` (for append-only state)."""
-        eps = [e for e in self.epochs() if e < epoch]
-        if not eps:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*[self.path(e) for e in eps])
-
     def read_all(self, schema: str) -> DataFrame:
         eps = self.epochs()
         if not eps:

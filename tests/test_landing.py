@@ -10,8 +10,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from chanlake.plans.landing import land_archive_to_lake
+from chanlake.plans.landing import backfill_archive, land_archive_to_lake, migrate_array_files
 from chanlake.sources import lake_writer, store
+from chanlake.sources.versions import VersionedTable
 from tests.helpers import msg, write_tables
 
 
@@ -74,3 +75,58 @@ def test_landed_archive_keeps_registered_channels_in_their_folders(spark, workdi
     assert payloads == {7: {"id": 7, "message": None, "media": photo, "channel_name": "Shop", "image_path": image},
                         8: {"id": 8, "message": "x", "media": photo, "channel_name": "Shop"}}
     assert glob.glob(f"{workdir}/lake/scrape_date=2025-01-06/channel_name=Shop/*.json")
+
+
+def test_array_files_become_lines_and_unusable_ones_are_set_aside(spark, workdir):
+    a, b = {"id": 1, "message": None, "n": 1.5}, {"id": "2", "message": "ሰላም", "channel_name": "other"}
+    files = {"2024-09-02/Shop_a_080910.json": json.dumps([a, b, a], indent=2), "2024-09-02/Lone_000000.json": json.dumps(b),
+             "2024-09-02/Empty_000001.json": "[]", "2024-09-02/Zero_000002.json": "", "2024-09-02/Cut_000003.json": '[{"id": 1}, {"id"',
+             "2024-09-02/NoId_000004.json": json.dumps([a, {"message": "x"}]), "2024-02-30/Day_000005.json": json.dumps([a]),
+             "2024-09-02/Time_240000.json": "[]", "2024-09-02/_000006.json": json.dumps([a]), "2024-09-02/plain.json": json.dumps([a]),
+             "2024-09-02/deep/Down_000007.json": json.dumps([a]), "2024-09-02/Text_000008.txt": json.dumps([a]), "top_000009.json": json.dumps([a])}
+    for name, text in files.items():
+        path = workdir / "tree/data/raw/telegram_messages" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    day = dt.date(2024, 9, 2)
+    for _ in range(2):  # the second run adds nothing
+        out = migrate_array_files(spark, str(workdir / "tree"), str(workdir / "lake"), str(workdir / "quarantine"))
+        rows = [(r.scrape_date, r.channel_name, r.landed_at, r.pos, json.loads(r.p)) for r in out.withColumn("p", F.to_json("payload")).collect()]
+        at = dt.datetime(2024, 9, 2, 8, 9, 10)
+        assert sorted(rows, key=str) == sorted([(day, "Shop_a", at, 0, a), (day, "Shop_a", at, 1, b), (day, "Shop_a", at, 2, a),
+                                                (day, "Lone", dt.datetime(2024, 9, 2), 0, b)], key=str)
+        aside = {r.path.rsplit("/", 2)[-1]: (r.problem, r.content) for r in spark.read.parquet(str(workdir / "quarantine")).collect()}
+        assert {n: p for n, (p, _) in aside.items()} == {"Zero_000002.json": "content", "Cut_000003.json": "content", "NoId_000004.json": "content",
+                                                         "Day_000005.json": "path", "Time_240000.json": "path", "_000006.json": "path", "plain.json": "path"}
+        assert aside["Cut_000003.json"][1] == files["2024-09-02/Cut_000003.json"]
+
+
+def test_backfill_loads_an_archive_into_the_running_warehouse(spark, workdir):
+    # Made-up messages: the archive edits 1, brings 5 from long ago, repeats 6 in two channels and has rows without a usable id.
+    when, later = dt.datetime(2024, 9, 2, 8), dt.datetime(2025, 1, 6, 9)
+
+    def text(i, body, day, **fields):
+        return msg(id=i, date=f"2024-08-{day:02}T10:00:00+00:00", message=body, **fields)
+
+    link = "https://chan.example/"
+    data = write_tables(spark, workdir / "data", {
+        "raw_messages": [(9, "b", text(9, "raw only", 1), when)] + [(i, "b", text(i, "kept", 1), when) for i in range(100, 200)],
+        "lake_messages": [(when.date(), "a", when, i, text(i, "landed", 20 + i, channel_name="a")) for i in (1, 2)],
+        "channel_registry": [("a", f"{link}a", when), ("b", f"{link}b", when)],
+        "channel_archive": [(f"{link}a", text(1, "edited", 21), later), (f"{link}a", text(5, "late", 2), later), (f"{link}b", text(6, "last", 3), later),
+                            (f"{link}a", text(6, "first", 3), later), (f"{link}a", text("x", "no id", 3), later), (f"{link}a", "[1]", later),
+                            (f"{link}c", text(7, "not registered", 3), later)]})
+    root = str(workdir / "warehouse")
+    before = None
+    for _ in range(2):
+        fact = {r.message_id: (r.message_text, r.date_key, r.channel_id) for r in backfill_archive(spark, data, root).collect() if r.message_id < 100}
+        assert {i: row[:2] for i, row in fact.items()} == {1: ("edited", 20240821), 2: ("landed", 20240822), 5: ("late", 20240802), 6: ("last", 20240803),
+                                                           9: ("raw only", 20240801)}
+        assert fact[6][2] == fact[1][2] != fact[9][2]  # the first line of a new id gives its channel
+        assert spark.read.parquet(f"{root}/quarantine/archive").count() == 2
+        assert lake_writer.read_lines(spark, f"{root}/lake").count() == 4
+        assert before is None or before == fact
+        before = fact
+    assert VersionedTable(spark, f"{root}/raw_messages").read().count() == 105
+    changed = {f.split("/")[1] for folders in VersionedTable(spark, f"{root}/raw_messages").folders.values() for f in folders}
+    assert len(changed) > 1  # buckets that no archived id falls into keep their first files
