@@ -68,21 +68,29 @@ class _Block:
     def overlaps(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word in the text, words, agreeing words) of each verified overlap."""
         text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        done: set[tuple[int, int, int]] = set()
+        hits = [np.empty((0, 4), np.int64)]
         for hashes in seeds(words):
             maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
             maybe = maybe[text[maybe] == text[maybe + WINDOW_WORDS - 1]]
             low, high = (np.searchsorted(self.seeds, hashes[maybe], side) for side in ("left", "right"))
-            for w, a, b in zip(maybe[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                for place in self.places[a:b].tolist():
-                    t, item = int(text[w]), int(self.items[place])
-                    if (t, item, w - place) not in done:
-                        found = self._verify(words, at[t], at[t + 1], w, item, place)
-                        if found:
-                            done.add((t, item, w - place))
-                            yield (t, item, *found)
+            each = high - low
+            word = np.repeat(maybe, each)
+            place = self.places[np.arange(each.sum()) + np.repeat(low - np.cumsum(each) + each, each)]
+            hits.append(np.stack((text[word], self.items[place], word - place, word), axis=1))
+        # Along one alignment of a text and an item, a hit inside an overlap found before tells nothing new.
+        last, end = None, 0
+        for t, item, shift, word in np.unique(np.concatenate(hits), axis=0).tolist():
+            if (t, item, shift) != last:
+                last, end = (t, item, shift), int(at[t])
+            if word >= end:
+                found = self._verify(words, end, int(at[t + 1]), word, item, word - shift)
+                if found:
+                    first, n_words, n_matched = found
+                    end = first + n_words
+                    yield t, item, first - int(at[t]), n_words, n_matched
 
     def _verify(self, words, start, end, w, item, place) -> tuple[int, int, int] | None:
+        """The overlap around a hit as (first word, words, agreeing words), within the words from ``start`` to ``end``."""
         before = min(w - start, place - self.at[item])
         after = min(end - w, self.at[item + 1] - place)
         same = words[w - before: w + after] == self.words[place - before: place + after]
@@ -91,8 +99,8 @@ class _Block:
             return None
         right = _reach(same[before + WINDOW_WORDS:], int(window.sum()))
         left = _reach(same[:before][::-1], int(same[before: before + WINDOW_WORDS + right].sum()), right)
-        first, words_in = int(w - before + before - left - start), left + WINDOW_WORDS + right
-        return first, words_in, int(same[before - left: before + WINDOW_WORDS + right].sum())
+        agree = np.flatnonzero(same[before - left: before + WINDOW_WORDS + right])  # replaced words at the ends are not part of it
+        return int(w - left + agree[0]), int(agree[-1] - agree[0]) + 1, len(agree)
 
 
 def _reach(same: np.ndarray, matched: int, beside: int = 0) -> int:

@@ -28,6 +28,8 @@ from chanlake.sources.tables import read_table
 
 GRAM_BYTES = (4, 5, 6)
 FEATURES = 1 << 19
+SPAN_BYTES = 1 << 16
+HELD_PAIRS = 1 << 20
 FIT_ROWS = 20_000
 FIT_TASKS = 8
 LEAST_Z = 5.0
@@ -37,28 +39,43 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, feature) pairs of all texts; with ``wanted``, only features marked there."""
+    """The distinct (text, feature) pairs of all texts; with ``wanted``, only features marked there.
+
+    The texts' bytes are read in spans that overlap by less than an n-gram, so
+    memory does not grow with the length of a text.
+    """
     raw, at = text_bytes(texts)
-    lower = np.where((raw >= 65) & (raw <= 90), raw + 32, raw).astype(np.uint64)
-    text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    pairs = [np.empty(0, np.int64)]
-    for size in GRAM_BYTES:
-        n = len(lower) - size + 1
-        if n <= 0:
-            continue
-        gram = lower[:n].copy()
-        for k in range(1, size):
-            gram |= lower[k: k + n] << np.uint64(8 * k)
-        found = ((gram + np.uint64(size << 56)) * _MULTIPLIER >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
-        keep = text[:n] == text[size - 1:]
-        if wanted is not None:
-            keep &= wanted[found]
-        pairs.append(text[:n][keep] * FEATURES + found[keep])
-    both = np.sort(np.concatenate(pairs))
-    both = both[np.diff(both, prepend=-1) > 0]
+    found, n_found = [np.empty(0, np.int64)], 0
+    for start in range(0, len(raw), SPAN_BYTES):
+        span = raw[start: start + SPAN_BYTES + max(GRAM_BYTES) - 1]
+        lower = np.where((span >= 65) & (span <= 90), span + 32, span).astype(np.uint64)
+        text = np.repeat(np.arange(len(at) - 1), np.diff(np.clip(at - start, 0, len(span))))
+        for size in GRAM_BYTES:
+            n = min(len(span) - size + 1, SPAN_BYTES)
+            if n <= 0:
+                continue
+            gram = lower[:n].copy()
+            for k in range(1, size):
+                gram |= lower[k: k + n] << np.uint64(8 * k)
+            feature = ((gram + np.uint64(size << 56)) * _MULTIPLIER >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
+            keep = text[:n] == text[size - 1: size - 1 + n]
+            if wanted is not None:
+                keep &= wanted[feature]
+            found.append(_distinct([text[:n][keep] * FEATURES + feature[keep]]))
+            n_found += len(found[-1])
+        if n_found > HELD_PAIRS:
+            found = [_distinct(found)]
+            n_found = 0
+    both = _distinct(found)
     return both // FEATURES, both % FEATURES
 
 
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    every = np.concatenate(parts)
+    every.sort()
+    return every[np.diff(every, prepend=-1) > 0]
+
+
 @dataclass
 class Classifier:
     """Weights per feature (zero where a feature is not used) and the intercept."""

@@ -30,7 +30,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm.batches import sorted_runs
+from chanlake.llm.batches import PIECE_BYTES, sorted_runs
 from chanlake.session import fresh_dir
 from chanlake.sources.store import written
 from chanlake.sources.tables import read_table
@@ -38,6 +38,7 @@ from chanlake.sources.tables import read_table
 BLOCK_LINES = 2000
 BLOCKS_PER_TASK = 4
 _CAPTURE = "key string, page_id long, file string, offset long, length long"
+_BLOCK = "key string, page_id long, first long, file string, offset long, length long"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -168,9 +169,10 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
                 nonlocal offset, lines
                 raw = zlib.compress("\n".join(lines).encode())
                 out.write(raw)
-                entry = (lines[0].split(" ")[0], None, name, offset, len(raw))
+                key, page_id, _, first, _ = lines[0].split(" ")
+                entry = (key, int(page_id) if page_id else None, int(first), name, offset, len(raw))
                 offset, lines = offset + len(raw), []
-                return _batch([entry], _CAPTURE)
+                return _batch([entry], _BLOCK)
 
             for batch in batches:
                 for row in zip(*[c.to_pylist() for c in batch.columns]):
@@ -181,9 +183,10 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
                 yield flush()
 
     ordered = captures.repartitionByRange("key", "page_id", "offset").sortWithinPartitions("key", "page_id", "offset")
-    directory = written(captures.sparkSession, ordered.mapInArrow(run, _CAPTURE), "capture-directory")
-    rows = sorted((r["key"], r["file"], r["offset"], r["length"]) for r in directory.toLocalIterator())
-    return CaptureIndex(folder, [r[0] for r in rows], [r[1:] for r in rows])
+    directory = written(captures.sparkSession, ordered.mapInArrow(run, _BLOCK), "capture-directory")
+    # Blocks of one key are told apart by the rest of the sort key, so the directory has the order of the lines.
+    rows = list(directory.orderBy("key", "page_id", "first").toLocalIterator())
+    return CaptureIndex(folder, [r["key"] for r in rows], [(r["file"], r["offset"], r["length"]) for r in rows])
 
 
 def look_up(urls: DataFrame, index: CaptureIndex) -> DataFrame:
@@ -213,8 +216,16 @@ def look_up(urls: DataFrame, index: CaptureIndex) -> DataFrame:
             for _, _, name, offset, length in found:
                 places.setdefault(name, []).append((int(offset), int(length)))
             for name, records in places.items():
+                read, size = [], 0
                 with store.open_input_file(f"{root}/{name}") as file:
-                    yield _batch([decode_record(cut(file, *place)) for place in sorted(records)], _RECORD)
+                    for place in sorted(records):
+                        read.append(decode_record(cut(file, *place)))
+                        size += read[-1][5]
+                        if size > PIECE_BYTES:
+                            yield _batch(read, _RECORD)
+                            read, size = [], 0
+                if read:
+                    yield _batch(read, _RECORD)
 
     places = urls.select("url").mapInArrow(locate, "key string, block long").distinct()
     tasks = -(-len(index.blocks) // BLOCKS_PER_TASK) or 1

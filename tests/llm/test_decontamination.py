@@ -58,3 +58,46 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame(DOCS, "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_overlaps(docs, items).count() == 0 and without_benchmark(docs, items).count() == len(DOCS)
     assert find_overlaps(docs.limit(0), spark.createDataFrame(ITEMS, "item_id long, text string")).count() == 0
+
+
+def plain_overlaps(doc: list[str], item: list[str]) -> set[tuple[int, int, int]]:
+    """Every overlap of two word lists, by trying each alignment and each window on it from left to right."""
+    found = set()
+    for shift in range(-len(item), len(doc)):
+        same = {w: doc[w] == item[w - shift] for w in range(max(shift, 0), min(len(doc), len(item) + shift))}
+        end = min(same, default=0)
+        for w in sorted(same):
+            if w < end or w + 12 not in same or sum(same[i] for i in range(w, w + 13)) < 11:
+                continue
+            a, b = w, w + 13
+            wider = [e for e in range(b + 1, max(same) + 2) if same[e - 1] and 5 * sum(same[i] for i in range(a, e)) >= 4 * (e - a)]
+            b = max(wider, default=b)
+            wider = [s for s in range(end, a) if same[s] and 5 * sum(same[i] for i in range(s, b)) >= 4 * (b - s)]
+            a = min(wider, default=a)
+            agree = [i for i in range(a, b) if same[i]]
+            end = agree[-1] + 1
+            found.add((agree[0], end - agree[0], len(agree)))
+    return found
+
+
+def test_overlaps_equal_a_plain_alignment(spark):
+    few = [f"v{i}" for i in range(40)]
+    items = [(i, rng.choices(WORDS if i % 2 else few, k=rng.randrange(10, 120))) for i in range(8)]
+    docs = []
+    for i in range(60):
+        words = items[i % 8][1]
+        changed = [w if rng.random() > (i % 5) / 12 else "other" for w in words]
+        middle = len(words) // 3
+        changed[middle: 2 * middle] = rng.choices(WORDS, k=middle) if i % 3 == 0 else changed[middle: 2 * middle]
+        docs.append((i, rng.choices(few, k=rng.randrange(20)) + changed + rng.choices(few, k=10) + (words[:20] if i % 7 == 0 else [])))
+    frames = [spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string") for name, rows in (("doc_id", docs), ("item_id", items))]
+    found = sorted(map(tuple, find_overlaps(*frames).collect()))
+    assert found == sorted((d, i, *o) for d, doc in docs for i, item in items for o in plain_overlaps(doc, item)) and len(found) > 60
+
+
+def test_both_ends_of_an_item_are_reported(spark):
+    item = [f"q{i}" for i in range(80)]
+    copied = item[:20] + ["new"] * 40 + item[60:]
+    found = find_overlaps(spark.createDataFrame([(1, " ".join(copied))], "doc_id long, text string"),
+                          spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted((r["first_word"], r["n_words"]) for r in found.collect()) == [(0, 20), (60, 20)]

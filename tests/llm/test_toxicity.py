@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from chanlake.llm import toxicity
 from chanlake.llm.toxicity import Classifier, FEATURES, features, score_texts, toxic_documents, train
 
 
@@ -40,3 +42,23 @@ def test_odd_rows_get_the_base_score(spark):
 def test_features_stay_within_their_text():
     text, feature = features(pa.array(["abcd", "abcd", "", None, "abc", "ABCD"]))
     assert text.tolist() == [0, 1, 5] and len(set(feature.tolist())) == 1
+
+
+def test_spans_do_not_change_the_features(monkeypatch):
+    texts = pa.array(["some plain text " * 20, "", "é ABCDEF", None, "abcdefg" * 30])
+    whole = features(texts)
+    for span in (7, 50):
+        monkeypatch.setattr(toxicity, "SPAN_BYTES", span)
+        monkeypatch.setattr(toxicity, "HELD_PAIRS", 100)
+        for a, b in zip(whole, features(texts)):
+            assert a.tolist() == b.tolist()
+
+
+def test_a_text_of_50_mb_takes_little_more_memory_than_itself():
+    text = pa.array(["".join(map(str, np.random.default_rng(1).integers(0, 10**9, 5_600_000).tolist()))])
+    model = Classifier(np.ones(FEATURES, np.float32), -1.0)
+    tracemalloc.start()
+    score = model.score(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text.nbytes > 49_000_000 and score[0] == 1 / (1 + np.exp(-50)) and peak < 100_000_000

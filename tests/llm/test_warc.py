@@ -6,6 +6,8 @@ import base64
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from chanlake.llm import warc
 from chanlake.session import fresh_dir
 
@@ -46,6 +48,22 @@ def test_lookup_finds_all_captures_of_a_hot_url_and_nothing_for_others(spark):
     assert found == {i for i, url, _ in rows if "hot" in url} | {3}
 
 
+def test_every_page_of_a_url_with_many_blocks_comes_back(spark):
+    pages = spark.range(24_000, numPartitions=8).select(
+        F.col("id").alias("page_id"), F.when(F.col("id") % 3 > 0, "http://hot.example/").otherwise(F.concat(F.lit("http://h.example/"), "id")).alias("url"),
+        F.concat(F.lit("page "), F.col("id") % 5000).alias("html"))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        for _ in range(2):  # file names, which are random, must not matter
+            found = warc.look_up(pages.select("url").distinct(), archive(spark, pages)).select("page_id")
+            assert (found.count(), found.distinct().count()) == (24_000, 24_000)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_keys_and_record_format():
     assert warc.url_key("https://www.Example.com/a/b?c=d") == "com,example,www)/a/b?c=d"
     assert warc.url_key("http://example.com:8080") == "com,example:8080)/"
