@@ -1,27 +1,24 @@
 """Mixes a corpus to target shares by iterative proportional fitting.
 
-Tokens are summed per cell (source, language, topic).  Raking scales the cell
-weights to one target marginal after the other until all of them hold.  Each
+Tokens are summed per cell, a combination of values (source, language, topic)
+that occurs.  Raking scales the cell weights to one target marginal after the
+other until all of them hold; each step is one aggregate over the cells.  Each
 document is then kept with a probability that follows its cell's weight, and
 the probabilities are calibrated so that the kept tokens meet the budget.
-
-Only values named in the targets have cells of their own; all others of a
-dimension share one, so the number of cells is bounded by the targets.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.operators.joins import small_side
 from chanlake.sources.store import written
 from chanlake.sources.tables import read_table
 
-OTHER = ""
-MOST_VALUES = 1000
+CLOSE = 1e-7  # raking ends when no weight changes by a larger share
 # What a text is about, by the first pattern that it contains; any other text is "general".
 TOPICS = {
     "licence": r"(?i)licen[cs]ed? |copyright",
@@ -32,12 +29,15 @@ TOPICS = {
 
 @dataclass
 class Mix:
-    """The wanted shares per dimension, the share of all tokens to keep, and the seed of the draw."""
+    """The wanted shares, the share of all tokens to keep, and the seed of the draw.
+
+    ``targets`` has a table (value, share) per dimension; shares need not add up to 1.
+    """
 
-    targets: dict[str, dict[str, float]]
+    targets: dict[str, DataFrame]
     budget: float = 0.8
     seed: int = 17
-    rounds: int = field(default=200, repr=False)
+    rounds: int = 100
 
 
 def token_count(text: Column) -> Column:
@@ -53,50 +53,56 @@ def topic(text: Column, patterns: dict[str, str] = TOPICS) -> Column:
     return out
 
 
-def tempered_shares(docs: DataFrame, column: str, power: float = 0.7, most: int = MOST_VALUES) -> dict[str, float]:
-    """Shares of the ``most`` largest values of ``column``, drawn towards equal ones by ``power`` below 1."""
-    rows = (docs.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n_tokens").alias("n")).where("n > 0")
-            .orderBy(F.desc("n"), column).limit(most).collect())
-    raised = {r[0]: r[1] ** power for r in rows}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
+def tempered_shares(docs: DataFrame, column: str, power: float = 0.7) -> DataFrame:
+    """A target (value, share) for every value of ``column``, drawn towards equal ones by ``power`` below 1."""
+    sums = docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.sum("n_tokens").alias("n"))
+    return sums.where("n > 0").select("value", F.pow("n", F.lit(power)).alias("share"))
+
 
+def _label(value: Column) -> Column:
+    """The value as a join key; NULL has a key of its own."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
-def rake(tokens: np.ndarray, shares: list[np.ndarray], rounds: int = 200) -> np.ndarray:
-    """Weights per cell that bring the token marginals of every axis to ``shares``.
 
-    An axis value without tokens cannot reach its share; the others then keep
-    their proportions to one another.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 100) -> DataFrame:
+    """``cells`` (one label per dimension, tokens) with weights that bring the tokens of every dimension to its shares.
+
+    ``targets`` has a table (label, share) per dimension.  Labels without a
+    target keep their share together; a target without tokens cannot be met, and
+    the others then keep their proportions to one another.
     """
-    weights = np.ones(tokens.shape)
+    spark, names = cells.sparkSession, list(targets)
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    shares = {}
+    for name in names:
+        found = cells.groupBy(name).agg(F.sum("tokens").alias("n")).join(targets[name].withColumnRenamed("label", name), name, "left")
+        found = written(spark, found.select(name, "n", "share"), "marginal")
+        given, rest = found.agg(F.sum("share"), F.coalesce(F.sum(F.when(F.col("share").isNull(), F.col("n"))), F.lit(0))).first()
+        shares[name] = found.select(name, F.coalesce(F.col("share") / F.lit(given or 1.0) * F.lit(float(total - rest)), F.col("n")).alias("wanted"))
+    cells = cells.withColumn("weight", F.lit(1.0))
     for _ in range(rounds):
-        worst = 0.0
-        for axis, share in enumerate(shares):
-            others = tuple(a for a in range(tokens.ndim) if a != axis)
-            now = (weights * tokens).sum(axis=others)
-            wanted = np.where(now > 0, share, 0)
-            scale = np.where(now > 0, wanted / max(wanted.sum(), 1e-300) * now.sum() / np.where(now > 0, now, 1), 1)
-            worst = max(worst, np.abs(scale - 1).max())
-            weights *= np.expand_dims(scale, others)
-        if worst < 1e-9:
+        cells = cells.withColumn("off", F.lit(0.0))
+        for name in names:
+            now = cells.groupBy(name).agg(F.sum(F.col("weight") * F.col("tokens")).alias("now"))
+            scale = now.join(shares[name], name).select(name, (F.col("wanted") / F.col("now")).alias("scale"))
+            cells = cells.join(scale, name).select(*names, "tokens", (F.col("weight") * F.col("scale")).alias("weight"),
+                                                   F.greatest("off", F.abs(F.col("scale") - 1)).alias("off"))
+        cells = written(spark, cells, "raked-cells")
+        if (cells.agg(F.max("off")).first()[0] or 0) < CLOSE:
             break
-    return weights
-
-
-def keep_probabilities(tokens: np.ndarray, weights: np.ndarray, budget: float) -> np.ndarray:
-    """Probabilities in proportion to ``weights``, at most 1, that keep a share ``budget`` of all tokens."""
-    low, high = 0.0, 1.0
-    positive = weights[(weights > 0) & (tokens > 0)]
-    if len(positive):
-        high = 1 / positive.min()
-    for _ in range(100):
-        middle = (low + high) / 2
-        kept = (np.minimum(1, middle * weights) * tokens).sum()
-        low, high = (middle, high) if kept < budget * tokens.sum() else (low, middle)
-    return np.minimum(1, high * weights)
+    return cells.drop("off")
 
 
-def _cell(column: str, shares: dict[str, float]) -> Column:
-    return F.when(F.col(column).isin(list(shares)), F.col(column)).otherwise(OTHER)
+def keep_probabilities(cells: DataFrame, budget: float) -> DataFrame:
+    """``cells`` (tokens, weight) with probabilities in proportion to the weights, at most 1, that keep a share ``budget`` of all tokens."""
+    mass = F.col("weight") * F.col("tokens")
+    total, free = cells.agg(F.sum("tokens"), F.sum(mass)).first()
+    factor, sure = 0.0, 0.0  # ``sure`` tokens belong to cells that are kept whole
+    while free and (raised := (budget * total - sure) / free) > factor * (1 + 1e-12):
+        factor = raised
+        whole = F.col("weight") * F.lit(factor) >= 1
+        sure, free = cells.agg(F.coalesce(F.sum(F.when(whole, F.col("tokens"))), F.lit(0)), F.sum(F.when(~whole, mass))).first()
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * F.lit(factor)))
 
 
 def draw(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -105,27 +111,16 @@ def draw(docs: DataFrame, mix: Mix) -> DataFrame:
     ``docs`` needs doc_id, n_tokens and every dimension of the targets.  Values
     that the targets do not name, NULL included, keep their share together.
     Whether a row is kept depends on its doc_id, the seed and its probability
-    alone, so a repeated doc_id is kept or left as one.  Earlier columns of the
-    two names are replaced.
+    alone, so a repeated doc_id is kept or left as one.  Rows of cells without
+    tokens are kept.  Earlier columns of the two names are replaced.
     """
     docs = docs.drop("probability", "kept")
-    names = list(mix.targets)
-    cells = [f"_cell_{i}" for i in range(len(names))]
-    placed = docs.withColumns({c: _cell(n, mix.targets[n]) for c, n in zip(cells, names)})
-    values = [[*mix.targets[n], OTHER] for n in names]
-    tokens = np.zeros([len(v) for v in values])
-    for row in placed.groupBy(*cells).agg(F.sum("n_tokens").alias("n")).collect():
-        tokens[tuple(v.index(row[c]) for v, c in zip(values, cells))] = row["n"] or 0
-    shares = []
-    for axis, name in enumerate(names):
-        sums = tokens.sum(axis=tuple(a for a in range(tokens.ndim) if a != axis))
-        rest = sums[-1] / max(sums.sum(), 1)
-        given = np.array(list(mix.targets[name].values()), float)
-        shares.append(np.append(given / max(given.sum(), 1e-300) * (1 - rest), rest))
-    chance = keep_probabilities(tokens, rake(tokens, shares, mix.rounds), mix.budget)
-    rows = [(*[values[a][i] for a, i in enumerate(at)], float(p)) for at, p in np.ndenumerate(chance) if tokens[at] > 0]
-    schema = ", ".join(f"{c} string" for c in cells) + ", probability double"
-    found = placed.join(F.broadcast(docs.sparkSession.createDataFrame(rows, schema)), cells, "left").drop(*cells)
+    labels = {n: f"_label_{i}" for i, n in enumerate(mix.targets)}
+    placed = docs.withColumns({label: _label(F.col(n)) for n, label in labels.items()})
+    cells = written(docs.sparkSession, placed.groupBy(*labels.values()).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
+    targets = {labels[n]: t.select(_label(F.col("value")).alias("label"), "share") for n, t in mix.targets.items()}
+    chance = keep_probabilities(rake(cells, targets, mix.rounds), mix.budget).drop("tokens", "weight")
+    found = placed.join(small_side(chance), list(labels.values()), "left").drop(*labels.values())
     uniform = F.pmod(F.xxhash64("doc_id", F.lit(mix.seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return found.withColumn("probability", F.coalesce("probability", F.lit(1.0))).withColumn(
         "kept", uniform < F.col("probability"))
