@@ -2,7 +2,7 @@
 
 Tokens are summed per cell, a combination of values (source, language, topic)
 that occurs.  Raking scales the cell weights to one target marginal after the
-other until all of them hold; each step is one aggregate over the cells.  Each
+other until all of them hold; each step sums the cells of every value.  Each
 document is then kept with a probability that follows its cell's weight, and
 the probabilities are calibrated so that the kept tokens meet the budget.
 """
@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.operators.joins import small_side
 from chanlake.sources.store import written
 from chanlake.sources.tables import read_table
 
-CLOSE = 1e-7  # raking ends when no weight changes by a larger share
+CLOSE = 1e-6  # raking ends when no weight changes by a larger share
 # What a text is about, by the first pattern that it contains; any other text is "general".
 TOPICS = {
     "licence": r"(?i)licen[cs]ed? |copyright",
@@ -71,26 +71,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 100) ->
     target keep their share together; a target without tokens cannot be met, and
     the others then keep their proportions to one another.
     """
-    spark, names = cells.sparkSession, list(targets)
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    shares = {}
-    for name in names:
-        found = cells.groupBy(name).agg(F.sum("tokens").alias("n")).join(targets[name].withColumnRenamed("label", name), name, "left")
-        found = written(spark, found.select(name, "n", "share"), "marginal")
-        given, rest = found.agg(F.sum("share"), F.coalesce(F.sum(F.when(F.col("share").isNull(), F.col("n"))), F.lit(0))).first()
-        shares[name] = found.select(name, F.coalesce(F.col("share") / F.lit(given or 1.0) * F.lit(float(total - rest)), F.col("n")).alias("wanted"))
-    cells = cells.withColumn("weight", F.lit(1.0))
+    spark, columns = cells.sparkSession, cells.columns
+    sums = [F.coalesce(F.sum("tokens"), F.lit(0))]
+    for name, target in targets.items():
+        label = Window.partitionBy(name)
+        cells = cells.join(target.select(F.col("label").alias(name), F.col("share").alias(f"{name}_share")), name, "left").withColumns(
+            {f"{name}_tokens": F.sum("tokens").over(label), f"{name}_cells": F.count(F.lit(1)).over(label)})
+        sums += [F.sum(F.col(f"{name}_share") / F.col(f"{name}_cells")), F.sum(F.when(F.col(f"{name}_share").isNull(), F.col("tokens")))]
+    cells = written(spark, cells, "marginals")
+    total, *found = cells.agg(*sums).first()
+    wanted = {}
+    for name, given, rest in zip(targets, found[::2], found[1::2]):
+        met = F.col(f"{name}_share") * F.lit((total - (rest or 0)) / (given or 1.0))
+        wanted[f"{name}_wanted"] = F.coalesce(met, F.col(f"{name}_tokens"))
+    cells = cells.select(*columns, F.lit(1.0).alias("weight"), *[c.alias(n) for n, c in wanted.items()])
     for _ in range(rounds):
         cells = cells.withColumn("off", F.lit(0.0))
-        for name in names:
-            now = cells.groupBy(name).agg(F.sum(F.col("weight") * F.col("tokens")).alias("now"))
-            scale = now.join(shares[name], name).select(name, (F.col("wanted") / F.col("now")).alias("scale"))
-            cells = cells.join(scale, name).select(*names, "tokens", (F.col("weight") * F.col("scale")).alias("weight"),
-                                                   F.greatest("off", F.abs(F.col("scale") - 1)).alias("off"))
-        cells = written(spark, cells, "raked-cells")
+        for name in targets:
+            now = F.sum(F.col("weight") * F.col("tokens")).over(Window.partitionBy(name))
+            cells = cells.withColumn("scale", F.col(f"{name}_wanted") / now).withColumns(
+                {"weight": F.col("weight") * F.col("scale"), "off": F.greatest("off", F.abs(F.col("scale") - 1))})
+        cells = written(spark, cells.drop("scale"), "raked-cells")
         if (cells.agg(F.max("off")).first()[0] or 0) < CLOSE:
             break
-    return cells.drop("off")
+    return cells.select(*columns, "weight")
 
 
 def keep_probabilities(cells: DataFrame, budget: float) -> DataFrame:
