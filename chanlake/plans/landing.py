@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,19 +129,10 @@ def migrate_array_files(spark: SparkSession, root: str, lake_root: str | None =
     return lake_writer.read_lines(spark, lake_root, "variant")
 
 
-def compact_lake(spark: SparkSession, data_dir: str, scrape_date: str | None = None,
-                 lake_root: str | None = None) -> DataFrame:
-    """Rewrite one scrape date of the lake into few large files; its lines stay the same multiset.
-
-    The lake is first landed from ``lake_messages`` (so the job has real
-    files); the date defaults to the most recent scrape.
-    """
-    lake_root = lake_root or fresh_dir(spark, "lake")
-    lines = read_table(spark, data_dir, "lake_messages")
-    lake_writer.write_lines(lines, lake_root)
+def compact_lake(spark: SparkSession, lake_root: str, scrape_date: str | None = None) -> DataFrame:
+    """Merge the small files of one scrape date of the lake, the most recent by default, and return its lines."""
     if scrape_date is None:
-        last = lines.agg(F.max("scrape_date")).first()[0]
-        scrape_date = last.isoformat() if isinstance(last, dt.date) else str(last)
+        fs, root = store._fs_path(spark, lake_root)
+        scrape_date = max(n.split("=", 1)[1] for s in fs.listStatus(root) if (n := s.getPath().getName()).startswith("scrape_date="))
     lake_writer.compact_date(spark, lake_root, scrape_date)
-    out = lake_writer.read_lines(spark, lake_root)
-    return out.where(F.col("scrape_date") == F.lit(scrape_date).cast("date"))
+    return lake_writer.read_lines(spark, lake_root).where(F.col("scrape_date") == F.lit(scrape_date).cast("date"))

@@ -93,10 +93,8 @@ def read_array_files(spark: SparkSession, root: str) -> DataFrame:
 
     Content that is not UTF-8 comes with replacement characters.
     """
-    fs, folder = store._fs_path(spark, root.rstrip("/"))
-    start = len(fs.makeQualified(folder).toString()) + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(F.substr("path", F.lit(start + 1)).alias("path"), F.col("content").cast("string").alias("content"))
+    return files.select(store.path_below(spark, root, F.col("path")).alias("path"), F.col("content").cast("string").alias("content"))
 
 
 def unread_array_files(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chanlake.sources import store
 from chanlake.sources.lake import BATCH_KEYS
@@ -59,29 +61,43 @@ def read_lines(spark: SparkSession, root: str, payload_type: str = "string") ->
 
 def compact_date(spark: SparkSession, root: str, scrape_date: str,
                  target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite one scrape date into files of about ``target_file_bytes``; lines unchanged.
-
-    The file count comes from the folder's size on disk, so sizing costs no
-    pass over the data.  Lines are spread by ranges of channel and time, so a
-    channel holding most of the date fills many files in parallel.  The new
-    copy is complete, in a hidden folder beside the old one, before the two
-    change places; if that fails, the old one is put back.  The old copy stays
-    in a hidden folder that readers skip.  Returns the number of files written.
+    """Merge the small files of one scrape date into files of up to ``target_file_bytes``; lines unchanged.
+
+    Only channel folders with several small files (below half the target) are
+    rewritten.  Small folders share tasks, and each gets one file; a large one
+    is spread over several.  The new copies are complete, in a hidden folder,
+    before they change places with the old ones folder by folder; if that fails,
+    the old one is put back.  Old copies stay in a hidden folder that readers
+    skip.  Returns the number of files of the date.
     """
     part = f"{root.rstrip('/')}/{PARTITION}={scrape_date}"
-    fs, old = store._fs_path(spark, part)
-    if not fs.exists(old):
+    fs, date = store._fs_path(spark, part)
+    if not fs.exists(date):
         return 0
-    size = fs.getContentSummary(old).getLength()
-    n_files = max(1, math.ceil(size / target_file_bytes))
-    df = spark.read.option("timestampNTZFormat", TS_FORMAT).schema(
-        "landed_at timestamp_ntz, pos int, payload string, channel_name string").json(part)
+    files, chosen = 0, []
+    for folder in fs.listStatus(date):
+        sizes = [f.getLen() for f in fs.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-")]
+        wanted = math.ceil(sum(sizes) / target_file_bytes)
+        if sum(2 * s < target_file_bytes for s in sizes) > 1 and wanted < len(sizes):
+            chosen.append((folder.getPath().toString(), sum(sizes), wanted))
+        files += len(sizes)
+    if not chosen:
+        return files
+    lines = spark.read.option("timestampNTZFormat", TS_FORMAT).option("basePath", part).schema(
+        "landed_at timestamp_ntz, pos int, payload string, channel_name string").json([path for path, *_ in chosen])
+    wanted = spark.createDataFrame([(unquote(path.rsplit("channel_name=", 1)[1]), n) for path, _, n in chosen], "channel_name string, files int")
+    chunk = F.pmod(F.xxhash64("landed_at", "pos"), F.col("files"))
+    placed = lines.join(F.broadcast(wanted), "channel_name").withColumn("chunk", chunk)
+    tasks = math.ceil(sum(size for _, size, _ in chosen) / target_file_bytes)
     run = uuid.uuid4().hex
     staged, aside = f"{root.rstrip('/')}/_compacted-{run}", f"{root.rstrip('/')}/_replaced-{run}"
-    (_writer(df.repartitionByRange(n_files, "channel_name", "landed_at", "pos")
-             .sortWithinPartitions("channel_name", "landed_at", "pos")).partitionBy("channel_name").json(staged))
-    swap(fs, old, store._fs_path(spark, staged)[1], store._fs_path(spark, aside)[1])
-    return sum(1 for _ in _files(fs, old))
+    (_writer(placed.repartition(tasks, "channel_name", "chunk").sortWithinPartitions("channel_name", "landed_at", "pos")
+             .select(*LINE_COLUMNS)).partitionBy("channel_name").json(staged))
+    fs.mkdirs(store._fs_path(spark, aside)[1])
+    for path, *_ in chosen:
+        name = path.rsplit("/", 1)[1]
+        swap(fs, *[store._fs_path(spark, p)[1] for p in (path, f"{staged}/{name}", f"{aside}/{name}")])
+    return sum(1 for _ in _files(fs, date))
 
 
 def swap(fs, old, new, aside) -> None:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chanlake.session import fresh_dir
 
@@ -26,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_below(spark: SparkSession, root: str, path: Column) -> Column:
+    """File paths as Spark's sources report them, without the folder ``root`` that they lie in."""
+    fs, folder = _fs_path(spark, root.rstrip("/"))
+    return F.substr(path, F.lit(len(fs.makeQualified(folder).toString()) + 2))
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one exists."""
     if not exists(spark, path):

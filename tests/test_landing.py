@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from chanlake.plans.landing import backfill_archive, land_archive_to_lake, migrate_array_files
+from chanlake.plans.landing import backfill_archive, compact_lake, land_archive_to_lake, migrate_array_files
 from chanlake.sources import lake_writer, store
 from chanlake.sources.versions import VersionedTable
 from tests.helpers import msg, write_tables
@@ -47,6 +47,29 @@ def test_compact_date_keeps_lines_and_reduces_files(spark, workdir):
     assert _rows(back) == _rows(lines)
 
 
+def test_only_folders_with_several_small_files_are_rewritten(spark, workdir):
+    root = str(workdir / "lake")
+
+    def load(channels, number):
+        lines = spark.createDataFrame([(dt.date(2024, 9, 2), c, dt.datetime(2024, 9, 2, number), i, f"{c} {i}") for c in channels for i in range(50)],
+                                      "scrape_date date, channel_name string, landed_at timestamp_ntz, pos int, payload string")
+        lake_writer.write_lines(lines, root)
+
+    load(["one file", "a%b/c", "ሱቅ"], 1)
+    for number in (2, 3):
+        load(["a%b/c", "ሱቅ"], number)
+    before, files = _rows(lake_writer.read_lines(spark, root)), set(glob.glob(f"{root}/scrape_date=2024-09-02/*/*.json"))
+    assert len(files) == 7
+    out = compact_lake(spark, root)
+    after = set(glob.glob(f"{root}/scrape_date=2024-09-02/*/*.json"))
+    assert len(after) == 3 and [f for f in after & files if "one file" in f] == list(after & files) and len(after & files) == 1
+    assert _rows(out) == _rows(lake_writer.read_lines(spark, root)) == before
+    assert lake_writer.compact_date(spark, root, "2024-09-02") == 3 and set(glob.glob(f"{root}/scrape_date=2024-09-02/*/*.json")) == after
+    # files as large as the target stay apart
+    load(["one file"], 4)
+    assert lake_writer.compact_date(spark, root, "2024-09-02", target_file_bytes=1000) == 4
+
+
 def test_a_failed_swap_leaves_the_old_date_readable(spark, workdir):
     line = [("2024-09-02", "c", "2024-09-02 01:00:00", 0, "{}")]
     lines = spark.createDataFrame(line, "d string, channel_name string, ts string, pos int, payload string").select(
