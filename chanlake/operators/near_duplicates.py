@@ -32,6 +32,7 @@ BANDS = 15
 ROWS_PER_BAND = 4
 # Representatives per bucket and round.
 REPRESENTATIVES = 4
+ROUNDS = 3
 # Texts of a bucket that are compared with as many others in one unit of work.
 BLOCK_TEXTS = 2048
 NUM_HASHES = BANDS * ROWS_PER_BAND
@@ -83,12 +84,11 @@ def _representative_links(buckets: DataFrame, min_similarity: float) -> DataFram
     """Links (a, b) between the texts of each bucket and those of its representatives that they agree with.
 
     Each round compares a bucket's texts with a few representatives.  Texts
-    that match none of them go on to the next round with new ones, until every
-    text has matched or has been a representative itself; a bucket that mixes
-    many families of texts finds them all without comparing all pairs.
+    that match none of them go on to the next round with new ones.  A few rounds
+    find the large families of a bucket; what is left is compared in blocks.
     """
     found, rest, turn = None, buckets, 0
-    while turn == 0 or not rest.isEmpty():
+    while turn == 0 or (turn < ROUNDS and not rest.isEmpty()):
         slot = F.pmod(F.xxhash64("text_key", F.lit(turn)), F.lit(REPRESENTATIVES))
         first = rest.groupBy("band", "bucket", slot.alias("slot")).agg(
             F.min_by(F.struct("text_key", "sig"), "text_key").alias("rep"), F.count(F.lit(1)).alias("n"))

@@ -15,6 +15,7 @@ from chanlake.functions.text import normal_form
 from chanlake.operators.near_duplicates import near_duplicate_groups, repost_pairs
 from chanlake.operators.sequences import longest_gaps
 from chanlake.plans.warehouse import fact_with_channel, loaded_raw
+from chanlake.sources.store import written
 from chanlake.sources.tables import read_table
 
 def _has_text():
@@ -175,6 +176,7 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fact_with_channel(spark, data_dir).select(
         "channel_id", "message_id",
         P.integer_field(F.col("raw_message_json"), "$.reply_to.reply_to_msg_id").alias("reply_to"))
+    f = written(spark, f, "replies")  # read many times below
     nodes = f.select(F.col("channel_id").alias("g"), F.col("message_id").alias("parent"))
     child = f.select(F.col("channel_id").alias("g"), F.col("message_id").alias("node"),
                      F.col("reply_to").alias("parent"))

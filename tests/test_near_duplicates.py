@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import regex
 from pyspark.sql import functions as F
@@ -112,3 +113,15 @@ def test_a_text_like_a_member_but_no_representative_joins_its_group(spark, monke
         monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
         labels = {bytes(r.node): bytes(r.label) for r in connected_components(bucket_links(frame, 0.7)).collect()}
         assert labels == {key: key[:3] + b"0" for _, _, key, _ in rows}
+
+
+def test_a_bucket_of_unlike_texts_takes_few_rounds(spark):
+    # Made-up signatures of one bucket: 1,500 unlike texts, some of which have one close relative.
+    rng = random.Random(8)
+    sigs = [[rng.randrange(1 << 40) for _ in range(64)] for _ in range(1500)]
+    sigs += [[v if i < 60 else 0 for i, v in enumerate(s)] for s in sigs[:40]]
+    rows = [(0, 1, i.to_bytes(4, "big"), s) for i, s in enumerate(sigs)]
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    links = bucket_links(spark.createDataFrame(rows, "band int, bucket long, text_key binary, sig array<bigint>"), 0.8).collect()
+    assert {frozenset(int.from_bytes(bytes(k), "big") for k in (r["a"], r["b"])) for r in links} == {frozenset((i, 1500 + i)) for i in range(40)}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - len(before) < 100
