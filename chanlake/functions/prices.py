@@ -20,6 +20,9 @@ _BEFORE = r"(?<!\p{L})(?:etb|birr)"
 PRICE_AFTER_PATTERN = "(?iu)" + _NUMBER + _BLANKS + _AFTER
 PRICE_BEFORE_PATTERN = "(?iu)" + _BEFORE + _BLANKS + _NUMBER
 
+# Tokens that are a currency word and nothing else.
+CURRENCY_TOKEN = "^(?:birr|etb|ብር)$"
+
 
 def line_price(line: Column) -> Column:
     """The advertised price on a line as DECIMAL(18,2), NULL without one.

@@ -8,6 +8,8 @@ is checked, otherwise the join shuffles like any other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def _gram_at(tok, n: int):
     return gram
 
 
-def _grams(tok, sizes: list[int]):
+def grams(tok, sizes: Iterable[int]):
+    """The distinct runs of tokens of the given lengths, each joined by blanks."""
     parts = []
     for n in sorted(set(sizes)):
         seq = F.sequence(F.lit(1), F.size(tok) - n + 1)
@@ -57,14 +60,18 @@ def mention_lines(fact_named: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Output: channel_name, message_id, message_date, line_no, line, product.
     """
+    # tokens get a column of their own: the n-gram lambdas read them many times
+    m = mentioned_terms(message_lines(fact_named).withColumn("tok", tokens(F.col("line"))), lexicon)
+    m = m.select("channel_name", "message_id", "message_date", "line_no", "line", "product")
+    return m.dropDuplicates(["message_id", "line_no", "product"])
+
+
+def mentioned_terms(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The rows of ``lines``, whose tokens are in ``tok``, once per lexicon term on them, with its product."""
     keys = lexicon_keys(lexicon)
     stats = keys.agg(F.collect_set("n_tokens").alias("sizes"), F.count(F.lit(1)).alias("n")).first()
     sizes = list(stats["sizes"] or [])
     small = stats["n"] <= BROADCAST_LEXICON_ROWS
-    # tokens get a column of their own: the n-gram lambdas read them many times
-    ml = message_lines(fact_named).withColumn("tok", tokens(F.col("line")))
-    g = ml.withColumn("gram", F.explode(_grams(F.col("tok"), sizes)))
+    g = lines.withColumn("gram", F.explode(grams(F.col("tok"), sizes)))
     k = F.broadcast(keys) if small else keys
-    m = g.join(k.select("term_key", "product"), g["gram"] == k["term_key"], "inner")
-    m = m.select("channel_name", "message_id", "message_date", "line_no", "line", "product")
-    return m.dropDuplicates(["message_id", "line_no", "product"])
+    return g.join(k.select("term_key", "product"), g["gram"] == k["term_key"], "inner")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions import payload as P
@@ -11,11 +11,14 @@ STAGING_COLUMNS = ["message_id", "channel_name", "message_date", "message_text",
                    "raw_message_json", "scraped_at"]
 
 
-def typed_messages(raw: DataFrame) -> DataFrame:
-    """Every raw row typed into the staging columns, before the content filter."""
+def typed_messages(raw: DataFrame, message_id: Column | None = None) -> DataFrame:
+    """Every raw row typed into the staging columns, before the content filter.
+
+    The id is the payload's own, unless ``message_id`` gives another.
+    """
     v = F.col("message")
     return raw.select(
-        P.message_id(v).alias("message_id"),
+        (P.message_id(v) if message_id is None else message_id).alias("message_id"),
         F.col("channel_name"),
         P.message_date(v).alias("message_date"),
         P.message_text(v).alias("message_text"),
@@ -26,9 +29,9 @@ def typed_messages(raw: DataFrame) -> DataFrame:
     )
 
 
-def build_staging(raw: DataFrame) -> DataFrame:
+def build_staging(raw: DataFrame, message_id: Column | None = None) -> DataFrame:
     """Staging: rows that have text (possibly '') or an image; text is not trimmed."""
-    typed = typed_messages(raw)
+    typed = typed_messages(raw, message_id)
     return typed.where(F.col("message_text").isNotNull() | F.col("has_image"))
 
 

@@ -34,8 +34,9 @@ class Model:
         return marts.fact_columns(self.fact_named)
 
 
-def model_over(raw: DataFrame) -> Model:
-    s = stg.build_staging(raw)
+def model_over(raw: DataFrame, message_id: Column | None = None) -> Model:
+    """The warehouse over ``raw``, with the payload's own ids unless ``message_id`` gives others."""
+    s = stg.build_staging(raw, message_id)
     return Model(raw, s, marts.build_dim_channels(s), marts.build_dim_dates(s), marts.build_fact(s))
 
 
