@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chanlake.functions import payload as P
 from chanlake.operators.history import rank_desc
 from chanlake.operators.joins import small_side
+from chanlake.operators.pruning import needed_lines
 from chanlake.plans.loads import load_lake_to_raw, load_new_lines
 from chanlake.plans.refresh import publish_fact, read_fact, refresh_fact
 from chanlake.plans.warehouse import model_over
@@ -136,3 +137,20 @@ def compact_lake(spark: SparkSession, lake_root: str, scrape_date: str | None =
         scrape_date = max(n.split("=", 1)[1] for s in fs.listStatus(root) if (n := s.getPath().getName()).startswith("scrape_date="))
     lake_writer.compact_date(spark, lake_root, scrape_date)
     return lake_writer.read_lines(spark, lake_root).where(F.col("scrape_date") == F.lit(scrape_date).cast("date"))
+
+
+def prune_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Remove the lines that only repeat earlier ones from the lake, and return what it still holds.
+
+    Only scrape dates that lose lines are rewritten.  Their old files stay in
+    a hidden folder of the lake, for its owner to delete.  A repeated run, also
+    after one that stopped half-way, leads to the same lake.
+    """
+    prepare(spark)
+    lines = lake_writer.read_lines(spark, lake_root)
+    needed = store.written(spark, needed_lines(lines), "needed-lines")
+    before, after = (d.groupBy("scrape_date").agg(F.count(F.lit(1)).alias("n")) for d in (lines, needed))
+    shorter = [str(r[0]) for r in before.exceptAll(after).select("scrape_date").collect()]
+    if shorter:
+        lake_writer.replace_dates(needed, lake_root, shorter)
+    return lake_writer.read_lines(spark, lake_root)

@@ -100,6 +100,27 @@ def compact_date(spark: SparkSession, root: str, scrape_date: str,
     return sum(1 for _ in _files(fs, date))
 
 
+def replace_dates(lines: DataFrame, root: str, dates: list[str]) -> str:
+    """Put ``lines`` in the place of all lines that the lake at ``root`` holds for the scrape ``dates``.
+
+    The new files of all dates are complete, in a hidden folder, before the
+    first date changes places with its old files.  Those stay in another hidden
+    folder that readers skip, whose path is returned.  A run that stops between
+    two dates leaves every date either old or new.
+    """
+    spark, run = lines.sparkSession, uuid.uuid4().hex
+    staged, aside = f"{root.rstrip('/')}/_staged-{run}", f"{root.rstrip('/')}/_replaced-{run}"
+    write_lines(lines.where(F.col(PARTITION).cast("string").isin(dates)), staged)
+    fs, old_files = store._fs_path(spark, aside)
+    fs.mkdirs(old_files)
+    for date in dates:
+        old, new, kept = [store._fs_path(spark, f"{folder}/{PARTITION}={date}")[1] for folder in (root.rstrip("/"), staged, aside)]
+        if not fs.exists(new):  # no line is left
+            fs.mkdirs(new)
+        swap(fs, old, new, kept)
+    return aside
+
+
 def swap(fs, old, new, aside) -> None:
     """Put folder ``new`` in the place of ``old``, which moves to ``aside``; on failure ``old`` is back in its place."""
     if not fs.rename(old, aside):
