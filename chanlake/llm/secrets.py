@@ -3,10 +3,12 @@
 Every text starts a worklist.  Each layer on it is scanned for secrets, and
 each part that can be decoded becomes a layer of its own, until none is left.
 A decoded text that was seen before at the same place is not opened again, so
-encodings that lead back to themselves end.  Compressed parts are unpacked and
-scanned piece by piece, so their length does not count towards the memory.  Every character of a layer
-knows which characters of the document it came from, so a secret is reported
-where it stands in the document, however deep it was found.
+encodings that lead back to themselves end.  Base64 that is wrapped over lines,
+as mail and key files have it, is joined before it is decoded.  Compressed parts
+are unpacked and scanned piece by piece, so their length does not count towards
+the memory.  Every character of a layer knows which characters of the document
+it came from, so a secret is reported where it stands in the document, however
+deep it was found.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from chanlake.llm.spans import Span, apart, digest, joined
 from chanlake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
-# Compressed layers are read in pieces of about this size, cut at line ends, which no secret and no encoding crosses.
+# Compressed layers are read in pieces of about this size, cut at line ends that no secret and no encoding crosses.
 PIECE = 1 << 20
+# How wide the full lines of a wrapped encoding may be.
+WRAPPED_WIDTHS = range(60, 77)
 # A longer line is read in pieces of this size, each of which repeats the last PIECE characters of the one before.
 LONGEST_LINE = 64 << 20
 
@@ -41,6 +45,7 @@ _URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_RUN = re.compile(r"(?<![^\s\\])[^\s\\]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})\S*")
 _UNICODE_PART = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[\x20\t]*+\r?\n[\x20\t]*+([A-Za-z0-9+/_-]{1,76}+={0,2})(?![A-Za-z0-9+/_=-])")
 _BASE64_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 _PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
@@ -150,6 +155,18 @@ def _packed_layers(raw: bytes) -> int | None:
     return depth
 
 
+def _line_end(text: str) -> int:
+    """Where the last line ends that no wrapped encoding continues; 0 if there is none."""
+    end = text.rfind("\n") + 1
+    while end:
+        start = text.rfind("\n", 0, end - 1) + 1
+        line = text[start:end].strip()
+        if len(line) not in WRAPPED_WIDTHS or not _BASE64.fullmatch(line):
+            break
+        end = start
+    return end
+
+
 def _unpacked(raw: bytes) -> Iterator[str]:
     """The text below all compression of ``raw``, in pieces; none if it is not readable."""
     depth = _packed_layers(raw)
@@ -168,7 +185,7 @@ def _unpacked(raw: bytes) -> Iterator[str]:
     rest = ""
     for text in texts():
         rest += text
-        if len(rest) >= PIECE and (cut := rest.rfind("\n") + 1):
+        if len(rest) >= PIECE and (cut := _line_end(rest)):
             yield rest[:cut]
             rest = rest[cut:]
         while len(rest) >= LONGEST_LINE:
@@ -180,25 +197,55 @@ def _unpacked(raw: bytes) -> Iterator[str]:
         yield rest
 
 
+def _wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The lines of the encoding whose first line is text[start:end]: full ones of one width, then one that may be shorter."""
+    lines, width = [(start, end)], end - start
+    while end - start == width and text[end - 1] != "=" and (m := _NEXT_LINE.match(text, end)) and len(m[1]) <= width:
+        start, end = m.span(1)
+        lines.append((start, end))
+    return lines
+
+
+def _decoded(text: str, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What the base64 text on ``lines`` says, if it is readable."""
+    coded = "".join(text[a:b] for a, b in lines).rstrip("=").translate(str.maketrans("-_", "+/"))
+    if len(coded) % 4 == 1:
+        return
+    try:
+        raw = base64.b64decode(coded + "=" * (-len(coded) % 4))
+    except binascii.Error:
+        return
+    if raw.startswith(_PACKED):
+        for inner in _unpacked(raw):
+            yield inner, _Everywhere(lines[0][0]), _Everywhere(lines[-1][1])
+    elif inner := _readable(raw):
+        chars = range(*lines[0]) if len(lines) == 1 else [i for line in lines for i in range(*line)]
+        at = [0]
+        for char in inner:
+            at.append(at[-1] + len(char.encode()))
+        yield inner, [chars[a * 4 // 3] for a in at[:-1]], [chars[min(len(chars), -(-b * 4 // 3)) - 1] + 1 for b in at[1:]]
+
+
 def _layers(text: str) -> Iterator[Layer]:
-    """Every part of the text that one of the encodings explains, decoded."""
-    for m in _BASE64.finditer(text):
-        coded = m[0].rstrip("=").translate(str.maketrans("-_", "+/"))
-        if len(coded) % 4 == 1:
-            continue
-        try:
-            raw = base64.b64decode(coded + "=" * (-len(coded) % 4))
-        except binascii.Error:
-            continue
-        if raw.startswith(_PACKED):
-            for inner in _unpacked(raw):
-                yield inner, _Everywhere(m.start()), _Everywhere(m.end())
-        elif inner := _readable(raw):
-            at = [0]
-            for char in inner:
-                at.append(at[-1] + len(char.encode()))
-            yield (inner, [m.start() + a * 4 // 3 for a in at[:-1]],
-                   [min(m.end(), m.start() + -(-b * 4 // 3)) for b in at[1:]])
+    """Every part of the text that one of the encodings explains, decoded.
+
+    Wrapped encodings come as a whole first, then each line on its own, as
+    lines of one width may also be encodings of their own.
+    """
+    runs, done = [m.span() for m in _BASE64.finditer(text)], 0
+    for start, end in runs:
+        if start >= done and end - start in WRAPPED_WIDTHS:
+            lines = _wrapped_lines(text, start, end)
+            done = lines[-1][1]
+            for chosen in (lines, lines[:-1]):  # the last one may be a word that follows
+                layer = None
+                if len(chosen) > 1:
+                    for layer in _decoded(text, chosen):
+                        yield layer
+                if layer:
+                    break
+    for run in runs:
+        yield from _decoded(text, [run])
     if "\\" in text:
         for m in _UNICODE_RUN.finditer(text):
             yield _replaced(text, *m.span(), _UNICODE_PART, _escaped)
