@@ -43,6 +43,7 @@ class VersionedTable:
         self._made: set[str] = set()
         self._recent: list[set[str]] = []
         self.version, self.schema, self.folders = -1, None, {}
+        self._rows: DataFrame | None = None  # all rows of the newest version, so that its folders are listed once
         self.layout = layout
         fs, versions = store._fs_path(spark, f"{self.root}/versions")
         if fs.exists(versions):
@@ -66,10 +67,15 @@ class VersionedTable:
 
     def read(self, parts: set[str] | None = None) -> DataFrame:
         """The rows of the newest version; with ``parts``, only those parts are opened."""
+        if parts is None and self._rows is not None:
+            return self._rows
         used = [f for part, folders in self.folders.items() if parts is None or part in parts for f in folders]
         if not used:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in used])
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in used])
+        if parts is None:
+            self._rows = rows
+        return rows
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that hold or would hold ``rows``."""
@@ -88,7 +94,7 @@ class VersionedTable:
         written = self._write(rows)
         folders = {p: [*kept.get(p, []), *([written[p]] if p in written else [])] for p in sorted(kept.keys() | written.keys())}
         self._publish(version, {"layout": self.layout, "schema": rows.schema.jsonValue(), "folders": folders})
-        self.version, self.schema, self.folders = version, rows.schema, folders
+        self.version, self.schema, self.folders, self._rows = version, rows.schema, folders, None
         self._drop_unused()
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
