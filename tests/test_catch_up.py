@@ -14,6 +14,7 @@ import pytest
 from chanlake.plans import catch_up
 from chanlake.plans.catch_up import catch_up_runs
 from chanlake.sources import store
+from chanlake.sources.versions import VersionedTable
 from tests.helpers import msg, write_tables
 
 
@@ -51,22 +52,23 @@ def expected(tables: dict[str, list[tuple]]) -> list[tuple]:
 
 def test_each_date_is_a_run_and_a_stopped_catch_up_goes_on(spark, workdir, monkeypatch):
     tables = _tables(random.Random(5))
-    data, root = write_tables(spark, workdir / "data", tables), str(workdir / "warehouse")
-    write, calls = store.write, []
+    first = {**tables, "lake_messages": [r for r in tables["lake_messages"] if r[0].day < 3]}
+    data, early, root = write_tables(spark, workdir / "all", tables), write_tables(spark, workdir / "first", first), str(workdir / "warehouse")
+    merge = catch_up.I.merge_by_key
 
-    def stopping_write(df, path, *more):
-        if path.endswith("2024-09-02/report") and not calls:
-            calls.append(path)
-            raise OSError("stopped")  # the fact holds this date's rows already
-        write(df, path, *more)
+    def stop(*_):
+        raise OSError("stopped")
 
-    monkeypatch.setattr(store, "write", stopping_write)
+    monkeypatch.setattr(catch_up.I, "merge_by_key", stop)
     with pytest.raises(OSError):
-        catch_up_runs(spark, data, root)
+        catch_up_runs(spark, early, root)  # the raw table holds the new lines, the fact does not
+    monkeypatch.setattr(catch_up.I, "merge_by_key", merge)
     rows = sorted(map(tuple, catch_up_runs(spark, data, root).collect()))
     assert rows == expected(tables) and any(r[4] for r in rows) and any(r[6] for r in rows)
+    assert VersionedTable(spark, f"{root}/raw_messages").read().count() == rows[-1][3]
+    assert VersionedTable(spark, f"{root}/fct_messages").read().count() == rows[-1][5]
 
-    monkeypatch.setattr(catch_up, "_refresh", None)  # nothing is left to run
+    monkeypatch.setattr(catch_up, "_work_out", None)  # nothing is left to run
     assert sorted(map(tuple, catch_up_runs(spark, data, root).collect())) == rows
     assert store.read(spark, f"{root}/dim_channels").count() == 1
 
