@@ -117,13 +117,15 @@ def migrate_array_files(spark: SparkSession, root: str, lake_root: str | None =
     lake_root, quarantine = lake_root or fresh_dir(spark, "lake"), quarantine or fresh_dir(spark, "quarantine")
     files = lake.read_array_files(spark, root).where(F.col("path").rlike(lake.ARRAY_FILE_PATTERN))
     scrape_date, channel, landed_at = lake.landing_of(F.col("path"))
-    messages = store.written(spark, lake.explode_array_files(files).select(
-        "path", "pos", "file_bad", F.when(~F.col("file_bad"), F.col("v")).alias("payload")), "file-messages")
+    with store.packed_files(spark):
+        messages = store.written(spark, lake.explode_array_files(files).select(
+            "path", "pos", "file_bad", F.when(~F.col("file_bad"), F.col("v")).alias("payload")), "file-messages")
     named = scrape_date.isNotNull() & landed_at.isNotNull()
     bad = messages.where("file_bad").select("path").distinct().withColumn("bad", F.lit(True))
     problem = F.when(~named, "path").when(F.col("bad"), "content")
     unusable = files.join(bad, "path", "left").select("path", "content", problem.alias("problem")).where("problem IS NOT NULL")
-    store.write(unusable.unionByName(lake.unread_array_files(spark, root)), quarantine)
+    with store.packed_files(spark):
+        store.write(unusable.unionByName(lake.unread_array_files(spark, root)), quarantine)
     lines = messages.where(~F.col("file_bad") & named).select(
         scrape_date.alias("scrape_date"), channel.alias("channel_name"), landed_at.alias("landed_at"), "pos", "payload")
     lake_writer.append_new(lines, lake_root)
