@@ -149,10 +149,8 @@ def prune_lake(spark: SparkSession, lake_root: str) -> DataFrame:
     after one that stopped half-way, leads to the same lake.
     """
     prepare(spark)
-    lines = lake_writer.read_lines(spark, lake_root)
-    needed = store.written(spark, needed_lines(lines), "needed-lines")
-    before, after = (d.groupBy("scrape_date").agg(F.count(F.lit(1)).alias("n")) for d in (lines, needed))
-    shorter = [str(r[0]) for r in before.exceptAll(after).select("scrape_date").collect()]
-    if shorter:
-        lake_writer.replace_dates(needed, lake_root, shorter)
+    with store.packed_files(spark):
+        needed, shorter = needed_lines(lake_writer.read_lines(spark, lake_root))
+        if shorter:
+            lake_writer.replace_dates(needed, lake_root, shorter)
     return lake_writer.read_lines(spark, lake_root)

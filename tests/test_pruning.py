@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chanlake.operators import upsert
 from chanlake.plans.landing import prune_lake
-from chanlake.sources import lake, lake_writer
+from chanlake.sources import lake, lake_writer, store
 from tests.helpers import msg, table
 
 
@@ -97,3 +97,20 @@ def test_only_dates_that_lose_lines_are_rewritten_and_a_stopped_run_can_be_repea
 def test_an_empty_lake_stays_empty(spark, workdir):
     (workdir / "lake").mkdir()
     assert prune_lake(spark, str(workdir / "lake")).count() == 0
+
+
+def test_payloads_are_not_moved_to_find_repeats(spark, workdir, monkeypatch):
+    """Only exact copies, which share a position, are kept by their text."""
+    lines = [_line(day, "a", msg(id=i, message="same"), i) for day in (1, 2, 3) for i in range(130)]
+    lines += [_line(4, "a", msg(id=1, message=text)) for text in ("y", "x", "x")] + [_line(5, "a", "[1]")] * 2
+    root, written, kept = str(workdir / "lake"), store.written, []
+
+    def watched(spark, df, name):
+        kept.append(written(spark, df, name))
+        return kept[-1]
+
+    monkeypatch.setattr(store, "written", watched)
+    lake_writer.write_lines(table(spark, "lake_messages", lines), root)
+    assert _rows(prune_lake(spark, root)) == expected_lines(lines)
+    texts = {r.text for df in kept if "text" in df.columns for r in df.select("text").collect()}
+    assert texts == {"", msg(id=1, message="x")} and all("payload" not in df.columns for df in kept)
