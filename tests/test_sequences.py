@@ -29,6 +29,14 @@ def test_history_batches_and_page(spark):
     assert p == [("a", 97, 3), ("a", 98, 2), ("a", 99, 1), ("b", 5, 1)]
 
 
+def test_history_is_loaded_once_to_cut_batches(spark, workdir):
+    rows = [("a", i) for i in range(1, 151)] + [("a", 9000), ("", 3), (None, 9), (None, 10)]
+    spark.createDataFrame(rows, "channel_name string, id bigint").write.parquet(str(workdir / "history"))
+    b = history_batches(spark.read.parquet(str(workdir / "history")))
+    assert {tuple(r) for r in b.collect()} == {("a", 1, 100, 9000, 52), ("a", 2, 51, 51, 1), ("", 1, 1, 3, 3)}
+    assert b.inputFiles() and all("/history-ids-" in f for f in b.inputFiles())
+
+
 def test_longest_gap_across_and_within_days(spark):
     t = dt.datetime
     rows = [("a", t(2024, 1, 1, 0, 0), 1), ("a", t(2024, 1, 1, 23, 0), 2), ("a", t(2024, 1, 3, 0, 0, 0, 500000), 3),
